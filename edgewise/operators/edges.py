@@ -44,7 +44,8 @@ def average_runs(triangles: DataFrame) -> DataFrame:
     a subject with a very large share of all runs spreads over many reducers, and partial aggregation
     sends at most one row per key and task through the shuffle.
     """
-    cells = triangles.select("subject", "strategy", "atlas", F.posexplode("values").alias("edge_id", "value"))
+    cells = triangles.select("subject", "strategy", "atlas", F.posexplode_outer("values").alias("edge_id", "value"))
+    cells = cells.where(F.col("edge_id").isNotNull())
     return cells.groupBy("subject", "strategy", "atlas", F.col("edge_id").cast("int").alias("edge_id")).agg(
         F.avg(F.col("value").cast("double")).alias("y"),
         F.count("value").alias("n_values"),

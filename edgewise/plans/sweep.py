@@ -321,10 +321,12 @@ class Sweep:
         return self.design_wide.join(F.broadcast(scale), "spec_id").select("spec_id", "subject", "is_case", xs.alias("xs"))
 
     @cached_property
-    def fits(self):
-        """Per study DesignFit, solved on the driver from its p x p Gram matrix."""
+    def solutions(self):
+        """Per study (DesignFit, own term indices), solved on the driver from its p x p Gram matrix."""
         names = self.term_names
         p = len(names)
+        if not self.terms:
+            return {}
         aggs = [
             F.sum(F.col("xs")[a] * F.col("xs")[b]).alias(f"g_{a}_{b}") for a in range(p) for b in range(a, p)
         ] + [F.count(F.lit(1)).alias("n")]
@@ -338,11 +340,18 @@ class Sweep:
                 for b in range(a, p):
                     gram[a, b] = gram[b, a] = r[f"g_{a}_{b}"]
             sub = gram[np.ix_(own, own)]
-            fit = solve_design(sub, int(r["n"]), own.index(names.index("is_case")))
-            if not fit.estimable:
+            out[sid] = (solve_design(sub, int(r["n"]), own.index(names.index("is_case"))), own)
+        return out
+
+    @cached_property
+    def fits(self):
+        """Solutions of the studies whose case effect is estimable."""
+        out = {}
+        for sid, (fit, own) in self.solutions.items():
+            if fit.estimable:
+                out[sid] = (fit, own)
+            else:
                 self.static_failures[sid] = "the case effect is not estimable (is_case is in the span of the covariates)"
-                continue
-            out[sid] = (fit, own)
         return out
 
     @cached_property
@@ -387,20 +396,51 @@ class Sweep:
     def _small_enough(self, n_rows: int, row_bytes: int) -> bool:
         return n_rows * row_bytes <= self.broadcast_limit_bytes
 
-    @cached_property
-    def cohort_edges(self) -> DataFrame:
-        """Run-averaged edge values (subject, strategy, atlas, edge_id, y, n_values) of cohort subjects.
+    def edges_of(self, statuses: tuple[str, ...] = ("included",)) -> DataFrame:
+        """Run-averaged edge values (subject, strategy, atlas, edge_id, y, n_values) of the subjects with
+        one of the given ledger statuses in some study.
 
-        The cohort's (subject, strategy, atlas) keys filter the packed run matrices before the
-        averaging shuffle, so excluded subjects are never averaged.
+        Their (subject, strategy, atlas) keys filter the packed run matrices before the averaging
+        shuffle, so excluded subjects are never averaged.  The key table has at most N x specs rows and
+        is broadcast only when that bound is small.
         """
-        keys = self.cohort.select("subject", "strategy", "atlas").distinct()
-        n_keys = sum(a + b for a, b in self.group_counts.values())
+        keys = self.ledger.where(F.col("status").isin(*statuses)).select("subject", "strategy", "atlas").distinct()
+        n_keys = self.status_count(statuses)
         if self._small_enough(n_keys, 96):
             keys = F.broadcast(keys)
         tri = self.triangles.join(keys, ["subject", "strategy", "atlas"], "left_semi")
         return average_runs(tri)
 
+    def status_count(self, statuses: tuple[str, ...]) -> int:
+        return int(self.ledger.where(F.col("status").isin(*statuses)).count())
+
+    @cached_property
+    def cohort_edges(self) -> DataFrame:
+        return self.edges_of(("included",))
+
+    @cached_property
+    def cohort_stack(self) -> DataFrame:
+        """(spec_id, subject, edge_id, y, is_case, ...cohort columns) for every study's cohort, fitted or not."""
+        c = self.cohort
+        n = sum(a + b for a, b in self.group_counts.values())
+        if self._small_enough(n, 256):
+            c = F.broadcast(c)
+        return self.cohort_edges.join(c, ["subject", "strategy", "atlas"])
+
+    @cached_property
+    def control_std(self) -> DataFrame:
+        """(spec_id, edge_id, n_controls, control_sd): population SD of y over each study's controls,
+        0 read as 1, NULL when no control has a value."""
+        ctrl = F.col("is_case") == F.lit(0.0)
+        g = self.cohort_stack.groupBy("spec_id", "edge_id").agg(
+            F.count(F.when(ctrl, F.col("y"))).alias("n_controls"),
+            F.stddev_pop(F.when(ctrl, F.col("y"))).alias("sd"),
+        )
+        return g.select(
+            "spec_id", "edge_id", "n_controls",
+            F.when(F.col("n_controls") > 0, F.when(F.col("sd") == 0, F.lit(1.0)).otherwise(F.col("sd"))).alias("control_sd"),
+        )
+
     @cached_property
     def stack(self) -> DataFrame:
         """(spec_id, subject, edge_id, y, is_case, w, q_k...): the long subject-by-edge stack per study."""
@@ -430,12 +470,38 @@ class Sweep:
         )
 
     def empty_results(self) -> DataFrame:
+        return Sweep.empty_results_for(self.spark)
+
+    @staticmethod
+    def empty_results_for(spark) -> DataFrame:
         schema = (
             "spec_id bigint, strategy string, atlas string, edge_id int, i int, j int, label_i string, "
             "label_j string, n bigint, df bigint, betas double, se double, t double, pvals double, qval double, "
             "n_controls bigint, control_sd double, stand_betas double"
         )
-        return self.spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema)
+
+    @cached_property
+    def missing_covariates(self) -> DataFrame:
+        """(spec_id, subject, column_name) for every included subject lacking a model column of its study.
+
+        Required columns are age, gender, mean_fd and every named covariate; a name that is not a
+        phenotype column counts as missing for every cohort subject.
+        """
+        arrays = {}
+        cols = set(self.phenotype.columns) | {"mean_fd"}
+        for spec in self.specs:
+            names = list(dict.fromkeys(["age", "gender", "mean_fd", *spec.numerical_covariates, *spec.categorical_covariates]))
+            items = []
+            for n in names:
+                if is_column_name(n):
+                    missing = F.col(n).isNull() if n in cols else F.lit(True)
+                else:
+                    missing = F.expr(n).isNull()
+                items.append(F.struct(F.lit(n).alias("column_name"), missing.alias("missing")))
+            arrays[spec.spec_id] = F.array(*items)
+        t = self.cohort.select("spec_id", "subject", F.explode(self._per_spec(arrays)).alias("t"))
+        return t.where("t.missing").select("spec_id", "subject", F.col("t.column_name").alias("column_name"))
 
     @cached_property
     def failures(self) -> DataFrame:

@@ -63,13 +63,16 @@ def scan_matrices(matrix_files: DataFrame, atlas_regions: DataFrame) -> DataFram
 
 
 def upper_triangle(rows_col: str = "rows", n_col: str = "n_regions"):
-    """Float array of the strict upper triangle in row-major (edge_id) order."""
+    """Float array of the strict upper triangle in row-major (edge_id) order.
+
+    The rows array is consumed once by transform over its first R-1 lines (each line sliced after its
+    diagonal), so the parsed text is never re-evaluated per cell.
+    """
     r = F.col(n_col)
-    rows = F.col(rows_col)
     tri = F.flatten(
         F.transform(
-            F.sequence(F.lit(0), r - 2),
-            lambda i: F.transform(F.sequence(i + 1, r - 1), lambda j: matrix_value(F.get(F.get(rows, i), j))),
+            F.slice(F.col(rows_col), 1, r - 1),
+            lambda row, i: F.transform(F.slice(row, i + 2, r - i - 1), matrix_value),
         )
     )
     return F.when(r >= 2, tri).otherwise(F.array().cast("array<float>"))
