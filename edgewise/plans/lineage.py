@@ -19,14 +19,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute df once and cut its lineage.
 
-    With a checkpoint folder the rows are written there (a reliable checkpoint survives lost executors
-    and is never recomputed); without one the rows are persisted to memory and disk instead.
+    With a checkpoint folder the rows are written there as a parquet table and read back: one
+    computation, a lineage that survives lost executors, and column pruning for later readers.  (An
+    eager Dataset.checkpoint would compute the plan twice.)  Without a checkpoint folder the rows are
+    persisted to memory and disk instead.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-        return df.checkpoint(eager=True)
+    base = checkpoint_dir(spark)
+    if base:
+        path = f"{base.rstrip('/')}/edgewise-tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out

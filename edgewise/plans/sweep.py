@@ -405,7 +405,10 @@ class Sweep:
         is broadcast only when that bound is small.
         """
         keys = self.ledger.where(F.col("status").isin(*statuses)).select("subject", "strategy", "atlas").distinct()
-        n_keys = self.status_count(statuses)
+        if tuple(statuses) == ("included",):
+            n_keys = sum(a + b for a, b in self.group_counts.values())
+        else:
+            n_keys = self.status_count(statuses)
         if self._small_enough(n_keys, 96):
             keys = F.broadcast(keys)
         tri = self.triangles.join(keys, ["subject", "strategy", "atlas"], "left_semi")
