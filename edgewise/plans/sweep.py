@@ -456,6 +456,10 @@ class Sweep:
     @cached_property
     def edge_stats(self) -> DataFrame:
         """Per (spec_id, edge_id): n, df, betas, se, t, pvals, n_controls, control_sd, stand_betas."""
+        if not self.fits:
+            return self.empty_results().select(
+                "spec_id", "edge_id", "n", "df", "betas", "se", "n_controls", "control_sd", "t", "pvals", "stand_betas"
+            )
         sums = edge_sums(self.stack, self.n_basis)
         return edge_inference(sums, self.fit_table, self.n_basis)
 
