@@ -40,6 +40,8 @@ class StudySpec:
     categorical_covariates: tuple[str, ...] = field(default_factory=tuple)
     numerical_covariates: tuple[str, ...] = field(default_factory=tuple)
     spec_id: int = 0
+    categorical_text: str | None = None
+    numerical_text: str | None = None
 
     @staticmethod
     def from_row(row) -> "StudySpec":
@@ -51,13 +53,15 @@ class StudySpec:
             control_group=row["control_group"],
             categorical_covariates=split_names(row["categorical_covariates"]),
             numerical_covariates=split_names(row["numerical_covariates"]),
+            categorical_text=row["categorical_covariates"],
+            numerical_text=row["numerical_covariates"],
         )
 
     def as_row(self) -> tuple:
-        return (
-            self.spec_id, self.strategy, self.atlas, self.case_group, self.control_group,
-            ",".join(self.categorical_covariates) or None, ",".join(self.numerical_covariates) or None,
-        )
+        """The spec as an analysis_specs row; covariate lists keep the text they were read from."""
+        cat = self.categorical_text if self.categorical_text is not None else (",".join(self.categorical_covariates) or None)
+        num = self.numerical_text if self.numerical_text is not None else (",".join(self.numerical_covariates) or None)
+        return (self.spec_id, self.strategy, self.atlas, self.case_group, self.control_group, cat, num)
 
 
 def load_specs(analysis_specs: DataFrame) -> list[StudySpec]:

@@ -166,35 +166,41 @@ class Sweep:
                 out.append(spec)
         return out
 
-    def _per_spec(self, arrays: dict[int, Column]) -> Column:
-        expr = None
-        for sid, arr in arrays.items():
-            cond = F.col("spec_id") == F.lit(sid)
-            expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
-        return expr
-
     @cached_property
-    def raw_terms(self) -> DataFrame:
-        """(spec_id, subject, column, kind, num, cat): each study's model columns per cohort subject."""
-        arrays = {}
+    def model_columns(self) -> DataFrame:
+        """(spec_id, column, kind) of every checked study: age, mean_fd and numeric covariates are
+        'numeric', gender and categorical covariates 'categorical'.  Configuration-sized."""
+        rows = []
         for spec in self.checked_specs:
             numeric, categorical = self._columns_of(spec)
-            items = [
-                F.struct(F.lit(s).alias("column"), F.lit("numeric").alias("kind"),
-                         self._numeric(s).alias("num"), F.lit(None).cast("string").alias("cat"))
-                for s in dict.fromkeys(numeric)
-            ] + [
-                F.struct(F.lit(c).alias("column"), F.lit("categorical").alias("kind"),
-                         F.lit(None).cast("double").alias("num"), F.col(c).cast("string").alias("cat"))
-                for c in categorical
-            ]
-            arrays[spec.spec_id] = F.array(*items)
-        if not arrays:
-            return None
-        return self.cohort.select("spec_id", "subject", F.explode(self._per_spec(arrays)).alias("t")).select(
-            "spec_id", "subject", "t.*"
+            rows += [(spec.spec_id, c, "numeric") for c in dict.fromkeys(numeric)]
+            rows += [(spec.spec_id, c, "categorical") for c in categorical]
+        return self.spark.createDataFrame(rows, "spec_id bigint, column string, kind string")
+
+    def _stacked(self, pairs: list[tuple[str, str]]) -> DataFrame:
+        """Cohort rows repeated once per distinct model column of the sweep:
+        (spec_id, subject, is_case, column, kind, num, cat).  The column list is the union over studies,
+        so the plan does not grow with the number of studies."""
+        items = [
+            F.struct(
+                F.lit(c).alias("column"), F.lit(k).alias("kind"),
+                (self._numeric(c) if k == "numeric" else F.lit(None).cast("double")).alias("num"),
+                (F.col(c).cast("string") if k == "categorical" else F.lit(None).cast("string")).alias("cat"),
+            )
+            for c, k in pairs
+        ]
+        return self.cohort.select("spec_id", "subject", "is_case", F.explode(F.array(*items)).alias("t")).select(
+            "spec_id", "subject", "is_case", "t.*"
         )
 
+    @cached_property
+    def raw_terms(self) -> DataFrame:
+        """(spec_id, subject, is_case, column, kind, num, cat): each study's model columns per cohort subject."""
+        if not self.checked_specs:
+            return None
+        pairs = sorted({(r["column"], r["kind"]) for r in self.model_columns.collect()})
+        return self._stacked(pairs).join(F.broadcast(self.model_columns), ["spec_id", "column", "kind"])
+
     @cached_property
     def group_counts(self) -> dict[int, tuple[int, int]]:
         """{spec_id: (n_cases, n_controls)} of included subjects."""
@@ -261,37 +267,52 @@ class Sweep:
                     names.append(t.name)
         return names
 
-    def _term_value(self, term: Term) -> Column:
-        if term.kind == "intercept":
-            return F.lit(1.0)
-        if term.kind == "case":
-            return F.col("is_case")
-        if term.kind == "numeric":
-            return self._numeric(term.source)
-        return (F.col(term.source).cast("string") == F.lit(term.level)).cast("double")
+    @cached_property
+    def term_table(self) -> DataFrame:
+        """(spec_id, term, column, kind, level, idx): every fitted study's terms other than intercept and
+        is_case, with their position in the global term list.  Configuration-sized."""
+        names = self.term_names
+        rows = []
+        for sid, terms in self.terms.items():
+            for t in terms:
+                if t.kind == "numeric":
+                    rows.append((sid, t.name, t.source, "numeric", None, names.index(t.name)))
+                elif t.kind == "level":
+                    rows.append((sid, t.name, t.source, "categorical", t.level, names.index(t.name)))
+        return self.spark.createDataFrame(
+            rows, "spec_id bigint, term string, column string, kind string, level string, idx int"
+        )
 
     @cached_property
     def design_long(self) -> DataFrame:
-        """(spec_id, subject, term, value): each fitted study's own terms per cohort subject."""
-        arrays = {
-            sid: F.array(*[F.struct(F.lit(t.name).alias("term"), self._term_value(t).alias("value")) for t in terms])
-            for sid, terms in self.terms.items()
-        }
-        cohort = self.cohort.where(F.col("spec_id").isin(list(arrays)))
-        return cohort.select("spec_id", "subject", F.explode(self._per_spec(arrays)).alias("t")).select(
-            "spec_id", "subject", "t.term", "t.value"
+        """(spec_id, subject, term, value): each fitted study's own terms per cohort subject.
+
+        Numeric terms take the column's value, level terms 1 when the subject's category equals the
+        level and 0 otherwise; intercept and is_case come straight from the cohort."""
+        fitted = list(self.terms)
+        joined = self.raw_terms.where(F.col("spec_id").isin(fitted)).join(
+            F.broadcast(self.term_table), ["spec_id", "column", "kind"]
+        )
+        value = F.when(F.col("kind") == "numeric", F.col("num")).otherwise((F.col("cat") == F.col("level")).cast("double"))
+        cohort = self.cohort.where(F.col("spec_id").isin(fitted))
+        return (
+            joined.select("spec_id", "subject", "term", value.alias("value"))
+            .unionByName(cohort.select("spec_id", "subject", F.lit("intercept").alias("term"), F.lit(1.0).alias("value")))
+            .unionByName(cohort.select("spec_id", "subject", F.lit("is_case").alias("term"), F.col("is_case").alias("value")))
         )
 
     @cached_property
     def design_wide(self) -> DataFrame:
-        """(spec_id, subject, is_case, x): the design row over the global term list (0 for absent terms)."""
+        """(spec_id, subject, is_case, x): the design row over the global term list (0 for absent terms).
+
+        Each group holds one subject's p terms of one study."""
         names = self.term_names
-        arrays = {}
-        for sid, terms in self.terms.items():
-            by_name = {t.name: t for t in terms}
-            arrays[sid] = F.array(*[self._term_value(by_name[n]) if n in by_name else F.lit(0.0) for n in names])
-        cohort = self.cohort.where(F.col("spec_id").isin(list(arrays)))
-        return materialize(cohort.select("spec_id", "subject", "is_case", self._per_spec(arrays).alias("x")))
+        index = F.create_map(*[x for k, n in enumerate(names) for x in (F.lit(n), F.lit(k))])
+        cohort = self.cohort.where(F.col("spec_id").isin(list(self.terms))).select("spec_id", "subject", "is_case")
+        cells = self.design_long.select("spec_id", "subject", F.element_at(index, F.col("term")).alias("k"), "value")
+        g = cells.groupBy("spec_id", "subject").agg(F.map_from_entries(F.collect_list(F.struct("k", "value"))).alias("m"))
+        x = F.transform(F.sequence(F.lit(0), F.lit(len(names) - 1)), lambda k: F.coalesce(F.element_at(F.col("m"), k), F.lit(0.0)))
+        return materialize(g.join(cohort, ["spec_id", "subject"]).select("spec_id", "subject", "is_case", x.alias("x")))
 
     @cached_property
     def scaling(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -495,20 +516,22 @@ class Sweep:
         Required columns are age, gender, mean_fd and every named covariate; a name that is not a
         phenotype column counts as missing for every cohort subject.
         """
-        arrays = {}
         cols = set(self.phenotype.columns) | {"mean_fd"}
+        wanted = []
         for spec in self.specs:
-            names = list(dict.fromkeys(["age", "gender", "mean_fd", *spec.numerical_covariates, *spec.categorical_covariates]))
-            items = []
-            for n in names:
-                if is_column_name(n):
-                    missing = F.col(n).isNull() if n in cols else F.lit(True)
-                else:
-                    missing = F.expr(n).isNull()
-                items.append(F.struct(F.lit(n).alias("column_name"), missing.alias("missing")))
-            arrays[spec.spec_id] = F.array(*items)
-        t = self.cohort.select("spec_id", "subject", F.explode(self._per_spec(arrays)).alias("t"))
-        return t.where("t.missing").select("spec_id", "subject", F.col("t.column_name").alias("column_name"))
+            names = ["age", "gender", "mean_fd", *spec.numerical_covariates, *spec.categorical_covariates]
+            wanted += [(spec.spec_id, n) for n in dict.fromkeys(names)]
+        table = self.spark.createDataFrame(wanted, "spec_id bigint, column_name string")
+        items = []
+        for n in sorted({n for _, n in wanted}):
+            if is_column_name(n):
+                missing = F.col(n).isNull() if n in cols else F.lit(True)
+            else:
+                missing = F.expr(n).isNull()
+            items.append(F.struct(F.lit(n).alias("column_name"), missing.alias("missing")))
+        t = self.cohort.select("spec_id", "subject", F.explode(F.array(*items)).alias("t"))
+        t = t.select("spec_id", "subject", "t.column_name", "t.missing").join(F.broadcast(table), ["spec_id", "column_name"])
+        return t.where("missing").select("spec_id", "subject", "column_name")
 
     @cached_property
     def failures(self) -> DataFrame:
