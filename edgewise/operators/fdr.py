@@ -55,3 +55,42 @@ def fdr_bh_bucketed(
     buckets = buckets.withColumn("_q", F.least(F.min("_raw").over(suf_w), F.lit(1.0)))
     out = keyed.join(buckets.select(*family, "_bucket", "_q"), [*family, "_bucket"], "left")
     return out.withColumn(q_col, F.when(p.isNotNull(), F.col("_q"))).drop("_bucket", "_q")
+
+
+def fdr_bh_distributed(
+    df: DataFrame, family: list[str], p_col: str = "pvals", q_col: str = "qval", bucket_ratio: float = 1e-3
+) -> DataFrame:
+    """Exact Benjamini-Hochberg q-values without sorting a whole family in one task.
+
+    p-values fall into log-scale buckets of ratio 1 + bucket_ratio, so equal p share a bucket and every
+    p of a lower bucket is smaller.  A p's rank is its rank within its bucket plus the count of all
+    lower buckets; the suffix minimum of p m / rank is taken within the bucket and combined with the
+    minimum over all higher buckets.  Only the per-bucket table (at most one row per occupied bucket)
+    is ordered per family; rows are ordered per (family, bucket).
+    """
+    p = F.col(p_col)
+    step = math.log1p(bucket_ratio)
+    bucket = F.when(p <= F.lit(0.0), F.lit(-(2**62))).otherwise(F.ceil(F.log(p) / F.lit(step)).cast("long"))
+    keyed = df.withColumn("_b", F.when(p.isNotNull(), bucket))
+    rows = keyed.where(p.isNotNull())
+    inb = Window.partitionBy(*family, "_b")
+    asc = inb.orderBy(p.asc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_lrank", F.count(F.lit(1)).over(asc))
+    counts = rows.groupBy(*family, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    fam = Window.partitionBy(*family)
+    below = fam.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_m", F.sum("_n").over(fam)).withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(below), F.lit(0))
+    )
+    rows = rows.join(counts.select(*family, "_b", "_m", "_offset"), [*family, "_b"])
+    rows = rows.withColumn("_raw", p * F.col("_m") / (F.col("_offset") + F.col("_lrank")))
+    desc = inb.orderBy(p.desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_local", F.min("_raw").over(desc))
+    mins = rows.groupBy(*family, "_b").agg(F.min("_raw").alias("_bmin"))
+    above = fam.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    mins = mins.withColumn("_later", F.min("_bmin").over(above))
+    rows = rows.join(mins.select(*family, "_b", "_later"), [*family, "_b"])
+    q = F.least(F.coalesce(F.least("_local", "_later"), F.col("_local")), F.lit(1.0))
+    scored = rows.select(*[F.col(c) for c in df.columns], q.alias(q_col))
+    missing = keyed.where(p.isNull()).select(*[F.col(c) for c in df.columns], F.lit(None).cast("double").alias(q_col))
+    return scored.unionByName(missing)

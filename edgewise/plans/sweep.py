@@ -27,12 +27,13 @@ from pyspark.sql import types as T
 from edgewise.operators.cohort import exclusion_ledger, matrix_counts, phenotype_subjects
 from edgewise.operators.design import Term, build_terms, is_column_name, solve_design
 from edgewise.operators.edges import average_runs, label_edges
-from edgewise.operators.fdr import fdr_bh
+from edgewise.operators.fdr import fdr_bh, fdr_bh_distributed
 from edgewise.operators.motion import FD_MAX_LIMIT, FD_MEAN_LIMIT, motion_by_subject
 from edgewise.operators.ols import edge_inference, edge_sums
 from edgewise.plans.inputs import StudyInputs
 from edgewise.plans.lineage import materialize
 from edgewise.plans.specs import StudySpec, specs_frame
+from edgewise.sources.atlas import atlas_sizes
 from edgewise.sources.matrices import run_triangles
 from edgewise.sources.phenotype import scan_phenotype
 from edgewise.sources.sidecars import parsed_sidecars
@@ -40,6 +41,9 @@ from edgewise.sources.sidecars import parsed_sidecars
 # Largest estimated size of the per-subject weight table that is broadcast to the edge aggregation.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# Studies with more edges than this are FDR-corrected without ordering a study's edges in one task.
+SINGLE_TASK_FAMILY_LIMIT = 500_000
+
 FAILURE_SCHEMA = T.StructType([
     T.StructField("spec_id", T.LongType(), False),
     T.StructField("reason", T.StringType(), False),
@@ -489,7 +493,10 @@ class Sweep:
         """Edge statistics with q-values, region indices and labels for every fitted study."""
         if not self.fits:
             return self.empty_results()
-        with_q = fdr_bh(self.edge_stats, ["spec_id"])
+        sizes = {r["atlas"]: int(r["n_regions"]) for r in atlas_sizes(self.inputs.atlas_regions).collect()}
+        largest = max(sizes.get(s.atlas, 0) * (sizes.get(s.atlas, 0) - 1) // 2 for s in self.fitted_specs)
+        correct = fdr_bh if largest <= SINGLE_TASK_FAMILY_LIMIT else fdr_bh_distributed
+        with_q = correct(self.edge_stats, ["spec_id"])
         specs = F.broadcast(self.specs_df.select("spec_id", "strategy", "atlas"))
         labelled = with_q.join(specs, "spec_id").join(F.broadcast(label_edges(self.inputs.atlas_regions)), ["atlas", "edge_id"])
         return labelled.select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from edgewise.functions.naming import subject_label
 from edgewise.functions.stats import student_t_two_sided
 from edgewise.operators.edges import average_runs, upper_triangle_edges
-from edgewise.operators.fdr import fdr_bh, fdr_bh_bucketed
+from edgewise.operators.fdr import fdr_bh, fdr_bh_bucketed, fdr_bh_distributed
 from edgewise.operators.matrices import symmetrize
 from edgewise.operators.motion import motion_qc_filter, subject_mean_fd
 from edgewise.sources.matrices import parsed_matrices, run_triangles, scan_matrices
@@ -181,3 +181,20 @@ def test_scan_phenotype_tokens_and_types(spark):
         scan_phenotype(bad).collect()
     with pytest.raises(ValueError):
         scan_phenotype(spark.createDataFrame([("01", "F")], "participant_id string, gender string"))
+
+
+def test_distributed_bh_is_exact(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for fam in range(2):
+        p = np.concatenate([rng.uniform(0, 1, 400), rng.uniform(0, 1e-8, 10), [0.0, 0.0, 0.3, 0.3, 0.3, 1.0]])
+        rows += [(fam, k, float(v)) for k, v in enumerate(p)] + [(fam, 998, None), (fam, 999, None)]
+    df = spark.createDataFrame(rows, "fam int, edge_id int, pvals double")
+    exact = {(r["fam"], r["edge_id"]): r["qval"] for r in fdr_bh(df, ["fam"]).collect()}
+    dist = {(r["fam"], r["edge_id"]): r["qval"] for r in fdr_bh_distributed(df, ["fam"], bucket_ratio=0.05).collect()}
+    assert dist.keys() == exact.keys()
+    for k, q in exact.items():
+        assert (q is None and dist[k] is None) or dist[k] == pytest.approx(q, rel=1e-12, abs=0)
+    small = spark.createDataFrame([(0, k, v) for k, v in enumerate([0.01, 0.04, 0.04, 0.03, 0.5, None])], "fam int, edge_id int, pvals double")
+    got = {r["edge_id"]: r["qval"] for r in fdr_bh_distributed(small, ["fam"]).collect()}
+    assert [got[k] for k in range(5)] == pytest.approx([0.05, 0.05, 0.05, 0.05, 0.5]) and got[5] is None
