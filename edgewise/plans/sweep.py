@@ -123,6 +123,11 @@ class Sweep:
         )
         return materialize(df)
 
+    @cached_property
+    def atlas_size_map(self) -> dict[str, int]:
+        """{atlas: R} from the fixed-size atlas table."""
+        return {r["atlas"]: int(r["n_regions"]) for r in atlas_sizes(self.inputs.atlas_regions).collect()}
+
     @cached_property
     def phenotype_columns(self) -> list[str]:
         return [c for c in self.phenotype.columns if c != "participant_id"]
@@ -171,7 +176,7 @@ class Sweep:
         return out
 
     @cached_property
-    def model_columns(self) -> DataFrame:
+    def model_column_rows(self) -> list[tuple[int, str, str]]:
         """(spec_id, column, kind) of every checked study: age, mean_fd and numeric covariates are
         'numeric', gender and categorical covariates 'categorical'.  Configuration-sized."""
         rows = []
@@ -179,7 +184,11 @@ class Sweep:
             numeric, categorical = self._columns_of(spec)
             rows += [(spec.spec_id, c, "numeric") for c in dict.fromkeys(numeric)]
             rows += [(spec.spec_id, c, "categorical") for c in categorical]
-        return self.spark.createDataFrame(rows, "spec_id bigint, column string, kind string")
+        return rows
+
+    @cached_property
+    def model_columns(self) -> DataFrame:
+        return self.spark.createDataFrame(self.model_column_rows, "spec_id bigint, column string, kind string")
 
     def _stacked(self, pairs: list[tuple[str, str]]) -> DataFrame:
         """Cohort rows repeated once per distinct model column of the sweep:
@@ -202,7 +211,7 @@ class Sweep:
         """(spec_id, subject, is_case, column, kind, num, cat): each study's model columns per cohort subject."""
         if not self.checked_specs:
             return None
-        pairs = sorted({(r["column"], r["kind"]) for r in self.model_columns.collect()})
+        pairs = sorted({(c, k) for _, c, k in self.model_column_rows})
         return self._stacked(pairs).join(F.broadcast(self.model_columns), ["spec_id", "column", "kind"])
 
     @cached_property
@@ -219,18 +228,20 @@ class Sweep:
     @cached_property
     def column_summary(self) -> dict[int, dict]:
         """Per study: levels of each categorical column and missing counts of every model column."""
-        out: dict[int, dict] = {s.spec_id: {"levels": {}, "missing": {}} for s in self.checked_specs}
+        out: dict[int, dict] = {s.spec_id: {"levels": {}, "missing": {}, "moments": {}} for s in self.checked_specs}
         if self.raw_terms is None:
             return out
         rows = (
             self.raw_terms.groupBy("spec_id", "column", "kind", "cat")
-            .agg(F.count(F.lit(1)).alias("n"), F.count("num").alias("n_num"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count("num").alias("n_num"),
+                 F.avg("num").alias("mean"), F.stddev_pop("num").alias("sd"))
             .collect()
         )
         for r in rows:
             d = out[int(r["spec_id"])]
             if r["kind"] == "numeric":
                 missing = int(r["n"]) - int(r["n_num"])
+                d["moments"][r["column"]] = (r["mean"], r["sd"])
             elif r["cat"] is None:
                 missing = int(r["n"])
             else:
@@ -320,22 +331,22 @@ class Sweep:
 
     @cached_property
     def scaling(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """Per study: mean and population SD of every term, used to centre and scale all but the
-        intercept and is_case before the Gram matrix (this keeps the contrast and its variance)."""
+        """Per study: mean and population SD of every numeric term over its cohort (from the same
+        aggregate that finds levels and missing values).  Numeric terms are centred and scaled before
+        the Gram matrix; intercept, dummies and is_case are left as they are.  Centring against the
+        intercept keeps the contrast and its variance."""
         names = self.term_names
-        aggs = []
-        for k in range(len(names)):
-            aggs += [F.avg(F.col("x")[k]).alias(f"m{k}"), F.stddev_pop(F.col("x")[k]).alias(f"s{k}")]
-        rows = self.design_wide.groupBy("spec_id").agg(*aggs).collect()
         out = {}
-        for r in rows:
-            mu = np.array([r[f"m{k}"] for k in range(len(names))], dtype=float)
-            sd = np.array([r[f"s{k}"] for k in range(len(names))], dtype=float)
-            for k, n in enumerate(names):
-                if n in ("intercept", "is_case"):
-                    mu[k], sd[k] = 0.0, 1.0
-            sd[~(sd > 0)] = 1.0
-            out[int(r["spec_id"])] = (mu, sd)
+        for sid, terms in self.terms.items():
+            mu, sd = np.zeros(len(names)), np.ones(len(names))
+            moments = self.column_summary[sid]["moments"]
+            for t in terms:
+                if t.kind == "numeric" and t.source in moments:
+                    m, s = moments[t.source]
+                    k = names.index(t.name)
+                    mu[k] = m if m is not None else 0.0
+                    sd[k] = s if (s is not None and s > 0) else 1.0
+            out[sid] = (mu, sd)
         return out
 
     @cached_property
@@ -493,7 +504,7 @@ class Sweep:
         """Edge statistics with q-values, region indices and labels for every fitted study."""
         if not self.fits:
             return self.empty_results()
-        sizes = {r["atlas"]: int(r["n_regions"]) for r in atlas_sizes(self.inputs.atlas_regions).collect()}
+        sizes = self.atlas_size_map
         largest = max(sizes.get(s.atlas, 0) * (sizes.get(s.atlas, 0) - 1) // 2 for s in self.fitted_specs)
         correct = fdr_bh if largest <= SINGLE_TASK_FAMILY_LIMIT else fdr_bh_distributed
         with_q = correct(self.edge_stats, ["spec_id"])
