@@ -286,6 +286,11 @@ def study_result_matrices(spark: SparkSession, folder: str) -> DataFrame:
     return result_matrices(long, ["spec_id"]).select("metric", "i", "label", "values")
 
 
+def edge_effect_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohen's d of every edge of the default study, beside the covariate-adjusted betas."""
+    return reports.edge_effect_sizes(_study(spark, folder), 0)
+
+
 def cohort_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cohort_summary(_study(spark, folder), 0)
 

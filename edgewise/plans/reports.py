@@ -281,3 +281,37 @@ def strategy_cohort_overlap(sweep: Sweep) -> DataFrame:
 def sweep_exclusion_counts(sweep: Sweep) -> DataFrame:
     """Subjects per study and ledger status."""
     return sweep.ledger.groupBy("spec_id", "strategy", "status").agg(F.count(F.lit(1)).alias("n_subjects"))
+
+
+def edge_effect_sizes(sweep: Sweep, spec_id: int) -> DataFrame:
+    """Unadjusted group difference per edge of one study: case and control means, pooled sample SD and
+    Cohen's d = (case mean - control mean) / pooled SD over cohort subjects with a value.
+
+    d is NULL when either group has no value, when there are fewer than two degrees of freedom or when
+    the pooled SD is 0.  One aggregation per edge over the study's subject-by-edge stack.
+    """
+    s = sweep.cohort_stack.where(F.col("spec_id") == spec_id)
+    case, ctrl = F.col("is_case") == 1.0, F.col("is_case") == 0.0
+    g = s.groupBy("atlas", "edge_id").agg(
+        F.count(F.when(case, F.col("y"))).alias("n_cases"),
+        F.count(F.when(ctrl, F.col("y"))).alias("n_controls"),
+        F.avg(F.when(case, F.col("y"))).alias("case_mean"),
+        F.avg(F.when(ctrl, F.col("y"))).alias("control_mean"),
+        F.var_samp(F.when(case, F.col("y"))).alias("v1"),
+        F.var_samp(F.when(ctrl, F.col("y"))).alias("v0"),
+    )
+    dof = F.col("n_cases") + F.col("n_controls") - 2
+    pooled = F.sqrt(
+        F.try_divide(
+            F.coalesce((F.col("n_cases") - 1) * F.col("v1"), F.lit(0.0))
+            + F.coalesce((F.col("n_controls") - 1) * F.col("v0"), F.lit(0.0)),
+            dof.cast("double"),
+        )
+    )
+    ok = (F.col("n_cases") > 0) & (F.col("n_controls") > 0) & (dof > 0)
+    g = g.withColumn("pooled_sd", F.when(ok, pooled))
+    d = F.when(F.col("pooled_sd") > 0, (F.col("case_mean") - F.col("control_mean")) / F.col("pooled_sd"))
+    out = with_pairs(g.withColumn("cohen_d", d), sweep.inputs.atlas_regions)
+    return out.select(
+        "edge_id", "i", "j", "n_cases", "n_controls", "case_mean", "control_mean", "pooled_sd", "cohen_d"
+    )

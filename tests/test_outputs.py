@@ -119,3 +119,19 @@ def test_late_rewrite_replaces_older_version(spark):
     row = df.where(F.col("path") == path).collect()
     assert len(row) == 1 and row[0]["valid"] is False and row[0]["reason"] == "shape"
     assert json.loads(s[0][3])["FDMean"] >= 0
+
+
+def test_edge_effect_sizes_match_numpy(spark):
+    from edgewise.plans.reports import edge_effect_sizes
+
+    inputs, truth = fakes.make_inputs(spark)
+    sweep = Sweep(inputs, [SPEC])
+    got = {r["edge_id"]: r for r in edge_effect_sizes(sweep, 0).collect()}
+    iu = np.triu_indices(fakes.R, 1)
+    ys = {s: np.nanmean(np.array(t[4])[:, iu[0], iu[1]], axis=0) for s, t in truth.items()}
+    for e in range(len(iu[0])):
+        a = np.array([ys[s][e] for s, t in truth.items() if t[0] == 1.0])
+        b = np.array([ys[s][e] for s, t in truth.items() if t[0] == 0.0])
+        pooled = np.sqrt(((len(a) - 1) * a.var(ddof=1) + (len(b) - 1) * b.var(ddof=1)) / (len(a) + len(b) - 2))
+        assert got[e]["cohen_d"] == pytest.approx((a.mean() - b.mean()) / pooled, rel=1e-9)
+        assert got[e]["n_cases"] == len(a) and got[e]["n_controls"] == len(b)
