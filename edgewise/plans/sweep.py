@@ -17,7 +17,7 @@ A single study is a sweep of one spec.  The stages and their data movement:
 from __future__ import annotations
 
 import warnings
-from functools import cached_property, reduce
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -54,10 +54,6 @@ class StudyError(ValueError):
     """A study cannot be fitted; the message says why."""
 
 
-def _any(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
-
-
 class Sweep:
     """Every study of `specs` over the same raw inputs, planned together.
 
