@@ -24,6 +24,17 @@ def is_decimal(c: Column) -> Column:
     return c.rlike(DECIMAL_PATTERN)
 
 
+# One matrix field: a decimal number or nan in any letter case.
+_FIELD = r"([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN])"
+# A whole matrix line: fields separated by single TABs.
+MATRIX_LINE_PATTERN = "^" + _FIELD + "(\t" + _FIELD + ")*$"
+
+
+def is_matrix_line(c: Column) -> Column:
+    """Every TAB-separated field of the line is a decimal number or nan (one regex match per line)."""
+    return c.rlike(MATRIX_LINE_PATTERN)
+
+
 def is_matrix_token(c: Column) -> Column:
     """A matrix field is a decimal number or 'nan' in any letter case."""
     return is_decimal(c) | (F.lower(c) == F.lit("nan"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.functions.tokens import is_matrix_token, matrix_value
+from edgewise.functions.tokens import is_matrix_line, matrix_value
 from edgewise.sources.atlas import atlas_sizes
 from edgewise.sources.files import current_run_matrices
 
@@ -30,7 +30,7 @@ def parsed_matrices(matrix_files: DataFrame, atlas_regions: DataFrame, pairs=Non
     df = df.withColumn("rows", rows).withColumn("n_lines", F.size("lines").cast("int"))
     r = F.col("n_regions")
     shape_ok = (F.col("n_lines") == r) & F.forall("rows", lambda fields: F.size(fields) == r)
-    tokens_ok = F.forall("rows", lambda fields: F.forall(fields, is_matrix_token))
+    tokens_ok = F.forall("lines", is_matrix_line)
     reason = (
         F.when(r.isNull(), F.lit("atlas"))
         .when(~shape_ok, F.lit("shape"))
