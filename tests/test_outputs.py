@@ -88,7 +88,7 @@ def test_rescaling_an_edge_keeps_standardised_beta_and_p(spark):
     assert b[0]["stand_betas"] == pytest.approx(a[0]["stand_betas"], rel=1e-9)
     assert b[0]["pvals"] == pytest.approx(a[0]["pvals"], rel=1e-9)
     for e in range(1, 6):
-        assert b[e]["pvals"] == pytest.approx(a[e]["pvals"], rel=1e-12)
+        assert (a[e]["pvals"] is None and b[e]["pvals"] is None) or b[e]["pvals"] == pytest.approx(a[e]["pvals"], rel=1e-12)
 
 
 def test_sweep_restart_skips_finished_and_rerun_replaces(spark):
@@ -128,10 +128,12 @@ def test_edge_effect_sizes_match_numpy(spark):
     sweep = Sweep(inputs, [SPEC])
     got = {r["edge_id"]: r for r in edge_effect_sizes(sweep, 0).collect()}
     iu = np.triu_indices(fakes.R, 1)
-    ys = {s: np.nanmean(np.array(t[4])[:, iu[0], iu[1]], axis=0) for s, t in truth.items()}
+    with np.errstate(all="ignore"):
+        ys = {s: np.nanmean(np.array(t[4])[:, iu[0], iu[1]], axis=0) for s, t in truth.items()}
     for e in range(len(iu[0])):
         a = np.array([ys[s][e] for s, t in truth.items() if t[0] == 1.0])
         b = np.array([ys[s][e] for s, t in truth.items() if t[0] == 0.0])
+        a, b = a[~np.isnan(a)], b[~np.isnan(b)]
         pooled = np.sqrt(((len(a) - 1) * a.var(ddof=1) + (len(b) - 1) * b.var(ddof=1)) / (len(a) + len(b) - 2))
         assert got[e]["cohen_d"] == pytest.approx((a.mean() - b.mean()) / pooled, rel=1e-9)
         assert got[e]["n_cases"] == len(a) and got[e]["n_controls"] == len(b)

@@ -77,8 +77,13 @@ def test_made_up_study_matches_numpy(spark):
     for subj, (_, _, _, _, mats) in truth.items():
         stack = np.array(mats)
         iu = np.triu_indices(fakes.R, 1)
-        want = np.nanmean(stack[:, iu[0], iu[1]], axis=0)
-        assert [y[(subj, e)] for e in range(len(want))] == pytest.approx(list(want))
+        cells = stack[:, iu[0], iu[1]]
+        for e in range(cells.shape[1]):
+            col = cells[:, e][~np.isnan(cells[:, e])]
+            if len(col) == 0:
+                assert y[(subj, e)] is None
+            else:
+                assert y[(subj, e)] == pytest.approx(float(col.mean()))
     assert len(got) == fakes.R * (fakes.R - 1) // 2
 
 
@@ -87,7 +92,11 @@ def test_swapping_groups_negates_betas(spark):
     a = Sweep(inputs, [StudySpec(strategy="Base", atlas=fakes.ATLAS)]).results.collect()
     b = Sweep(inputs, [StudySpec(strategy="Base", atlas=fakes.ATLAS, case_group="CTRL", control_group="SCZ")]).results.collect()
     ra, rb = {r["edge_id"]: r for r in a}, {r["edge_id"]: r for r in b}
+    assert any(ra[e]["betas"] is None for e in ra) and any(ra[e]["betas"] is not None for e in ra)
     for e in ra:
+        if ra[e]["betas"] is None:
+            assert rb[e]["betas"] is None and rb[e]["pvals"] is None
+            continue
         assert rb[e]["betas"] == pytest.approx(-ra[e]["betas"], rel=1e-9)
         assert rb[e]["pvals"] == pytest.approx(ra[e]["pvals"], rel=1e-9)
 
@@ -105,7 +114,7 @@ def test_partitioning_changes_nothing(spark):
     again = {r["edge_id"]: r["pvals"] for r in Sweep(shuffled, [spec]).results.collect()}
     assert again.keys() == base.keys()
     for e in base:
-        assert again[e] == pytest.approx(base[e], rel=1e-9)
+        assert (again[e] is None and base[e] is None) or again[e] == pytest.approx(base[e], rel=1e-9)
 
 
 def test_collinear_covariate_lowers_rank(spark):
