@@ -2,6 +2,7 @@
 
 import json
 import os
+import warnings
 from datetime import timedelta
 
 import numpy as np
@@ -128,7 +129,8 @@ def test_edge_effect_sizes_match_numpy(spark):
     sweep = Sweep(inputs, [SPEC])
     got = {r["edge_id"]: r for r in edge_effect_sizes(sweep, 0).collect()}
     iu = np.triu_indices(fakes.R, 1)
-    with np.errstate(all="ignore"):
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore", RuntimeWarning)  # all-NaN cells of the subject missing a region
         ys = {s: np.nanmean(np.array(t[4])[:, iu[0], iu[1]], axis=0) for s, t in truth.items()}
     for e in range(len(iu[0])):
         a = np.array([ys[s][e] for s, t in truth.items() if t[0] == 1.0])
