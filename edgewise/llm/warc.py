@@ -13,6 +13,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.llm.expressions import hashed_sample
+
 #: Skippable frame that carries the dictionary at the start of a file.
 DICTIONARY_MAGIC = 0x184D2A5D
 #: An empty skippable frame, which Spark's text writer puts after each record as its line separator.
@@ -89,7 +91,7 @@ def write_archives(pages: DataFrame, folder: str, sample_rows: int = 2000, sampl
     written as often as they occur.
 
     Each file starts with a skippable frame that holds the dictionary, then has one Zstandard frame per
-    record.  The dictionary is learnt from the start of sample_rows pages, chosen by a hash.  Files are written
+    record.  The dictionary is learnt from the start of about sample_rows pages, chosen by a hash.  Files are written
     by Spark's own writer, so a lost task leaves nothing behind and any file system that Spark knows will do.
     """
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
@@ -100,7 +102,7 @@ def write_archives(pages: DataFrame, folder: str, sample_rows: int = 2000, sampl
     ready = known.select("page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id")).alias("first_id"))
 
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    sample = pages.select("page_id", "url", F.left("html", F.lit(sample_chars)).alias("html")).orderBy(F.xxhash64("page_id"), "page_id").limit(sample_rows)
+    sample = hashed_sample(pages.select("page_id", "url", F.left("html", F.lit(sample_chars)).alias("html")), sample_rows, "page_id")
     dictionary = train_dictionary([build_record(r["page_id"], r["url"], (r["html"] or "").encode(), None, date) for r in sample.collect()])
 
     def compress(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
