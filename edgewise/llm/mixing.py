@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from edgewise.plans.lineage import materialize
 
 #: Documents per bucket when each source's documents are put in order.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 
 
 def fair_period(shares: list[int]) -> list[tuple[int, int]]:

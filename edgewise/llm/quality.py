@@ -125,10 +125,10 @@ def certified_cutoffs(stats: DataFrame, labels: DataFrame, max_false_rejection:
     )
     below = F.array(*(F.lit(1 - share) for share, _ in LEVELS))
     quantiles = good.where("tuning").groupBy("stratum").agg(*(F.percentile(m, below).alias(m) for m in MEASURES))
-    proposed = quantiles.select(
-        "stratum",
-        *(F.array(*(F.col(m)[i] + steps * slack for i, (_, steps) in enumerate(LEVELS))).alias(f"{m}_at") for m, slack in zip(MEASURES, SLACK, strict=True)),
-    )
+    slackened = [
+        F.array(*(F.col(m)[i] + steps * slack for i, (_, steps) in enumerate(LEVELS))).alias(f"{m}_at") for m, slack in zip(MEASURES, SLACK, strict=True)
+    ]
+    proposed = materialize(quantiles.select("stratum", *slackened))
     rejected = [
         F.count_if(F.greatest(*(F.col(m) > F.col(f"{m}_at")[i] for m in MEASURES))).alias(f"k{i}") for i in range(len(LEVELS))
     ]
