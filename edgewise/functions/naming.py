@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # every entity value free of '_' and '/'.  Groups: subject, session, task, run, strategy, atlas, suffix.
 RUN_FILE_PATTERN = (
     r"^(sub-[^_/]+)_([^_/]+)_task-([^_/]+)_run-([^_/]+)_feature-([^_/]+)_atlas-([^_/]+)_"
-    r"(timeseries\.json|desc-correlation_matrix\.tsv)$"
+    r"(timeseries\.json|desc-correlation_matrix\.tsv)\z"
 )
 
 SIDECAR_SUFFIX = "timeseries.json"
@@ -34,7 +34,3 @@ def run_file_entities(path: Column | str) -> dict[str, Column]:
     group = {"subject": 1, "session": 2, "task": 3, "run": 4, "strategy": 5, "atlas": 6, "suffix": 7}
     return {k: F.regexp_extract(name, RUN_FILE_PATTERN, g) for k, g in group.items()}
 
-
-def is_run_file(path: Column | str, suffix: str) -> Column:
-    """True when the file name wholly matches the run naming scheme with the given suffix."""
-    return run_file_entities(path)["suffix"] == F.lit(suffix)

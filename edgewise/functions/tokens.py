@@ -12,7 +12,7 @@ NA_TOKENS = (
 )
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def na_to_null(c: Column) -> Column:
@@ -27,7 +27,7 @@ def is_decimal(c: Column) -> Column:
 # One matrix field: a decimal number or nan in any letter case.
 _FIELD = r"([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN])"
 # A whole matrix line: fields separated by single TABs.
-MATRIX_LINE_PATTERN = "^" + _FIELD + "(\t" + _FIELD + ")*$"
+MATRIX_LINE_PATTERN = "^" + _FIELD + "(\t" + _FIELD + r")*\z"
 
 
 def is_matrix_line(c: Column) -> Column:
@@ -35,11 +35,6 @@ def is_matrix_line(c: Column) -> Column:
     return c.rlike(MATRIX_LINE_PATTERN)
 
 
-def is_matrix_token(c: Column) -> Column:
-    """A matrix field is a decimal number or 'nan' in any letter case."""
-    return is_decimal(c) | (F.lower(c) == F.lit("nan"))
-
-
 def matrix_value(c: Column) -> Column:
     """A matrix field as a 32-bit float, NULL for nan."""
     return F.when(F.lower(c) == F.lit("nan"), F.lit(None).cast("float")).otherwise(c.try_cast("float"))

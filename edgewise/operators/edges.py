@@ -13,11 +13,10 @@ def upper_triangle_edges(atlas_regions: DataFrame) -> DataFrame:
 
     Generated from each atlas's size by two nested sequences; nothing is joined to itself.
     """
-    sizes = atlas_sizes(atlas_regions)
-    pairs = sizes.select(
-        "atlas", "n_regions", F.explode(F.sequence(F.lit(0), F.greatest(F.col("n_regions") - 2, F.lit(-1)))).alias("i")
-    ).where(F.col("i") >= 0)
-    pairs = pairs.select("atlas", "n_regions", "i", F.explode(F.sequence(F.col("i") + 1, F.col("n_regions") - 1)).alias("j"))
+    sizes = atlas_sizes(atlas_regions).where("n_regions >= 2")
+    last = F.greatest(F.col("n_regions") - 2, F.lit(0))
+    pairs = sizes.select("atlas", "n_regions", F.explode(F.sequence(F.lit(0), last)).alias("i"))
+    pairs = pairs.select("atlas", "n_regions", "i", F.explode(F.sequence(F.col("i") + 1, F.greatest(F.col("n_regions") - 1, F.col("i") + 1))).alias("j"))
     r, i, j = F.col("n_regions"), F.col("i"), F.col("j")
     eid = (i * r - F.floor(i * (i + 1) / 2) + j - i - 1).cast("int")
     return pairs.select("atlas", eid.alias("edge_id"), i.cast("int").alias("i"), j.cast("int").alias("j"))
@@ -36,20 +35,23 @@ def label_edges(atlas_regions: DataFrame) -> DataFrame:
     )
 
 
-def average_runs(triangles: DataFrame) -> DataFrame:
+def average_runs(triangles: DataFrame, block_cells: int = 1024) -> DataFrame:
     """(subject, strategy, atlas, edge_id, y, n_values): cell-wise mean over a subject's valid run matrices.
 
     Sessions and tasks are pooled, each file counts once, values are averaged as written and NULL cells
-    are skipped (y is NULL when every run misses the cell).  The grouping key includes the edge, so even
-    a subject with a very large share of all runs spreads over many reducers, and partial aggregation
-    sends at most one row per key and task through the shuffle.
+    are skipped (y is NULL when every run misses the cell).  Packed triangles are cut into blocks of
+    block_cells cells, and the blocks are shuffled by subject, strategy, atlas and block.  Cells are unpacked
+    only after that, so single values never travel, and a subject with very many runs spreads by block.
     """
-    cells = triangles.select("subject", "strategy", "atlas", F.posexplode_outer("values").alias("edge_id", "value"))
-    cells = cells.where(F.col("edge_id").isNotNull())
-    return cells.groupBy("subject", "strategy", "atlas", F.col("edge_id").cast("int").alias("edge_id")).agg(
-        F.avg(F.col("value").cast("double")).alias("y"),
-        F.count("value").alias("n_values"),
+    keys = ["subject", "strategy", "atlas"]
+    starts = F.sequence(F.lit(0), F.greatest(F.size("values") - 1, F.lit(0)), F.lit(block_cells))
+    blocks = F.transform(starts, lambda at: F.struct(at.alias("first"), F.slice("values", at + 1, F.lit(block_cells)).alias("part")))
+    dealt = triangles.select(*keys, F.inline(blocks)).repartition(*keys, "first")
+    cells = dealt.select(*keys, "first", F.posexplode("part").alias("k", "value"))
+    means = cells.groupBy(*keys, "first", (F.col("first") + F.col("k")).alias("edge_id")).agg(
+        F.avg(F.col("value").cast("double")).alias("y"), F.count("value").alias("n_values")
     )
+    return means.select(*keys, "edge_id", "y", "n_values")
 
 
 def with_pairs(df: DataFrame, atlas_regions: DataFrame, labels: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ from edgewise.operators.edges import average_runs, with_pairs
 from edgewise.operators.motion import motion_by_subject
 from edgewise.plans.inputs import StudyInputs
 from edgewise.plans.sweep import Sweep
+from edgewise.plans.lineage import materialize
 from edgewise.sources.atlas import atlas_rows, atlas_sizes
 from edgewise.sources.files import current_run_matrices
 from edgewise.sources.matrices import parsed_matrices, run_triangles
@@ -41,7 +42,7 @@ def region_missing(averaged: DataFrame, atlas_regions: DataFrame) -> DataFrame:
 
 def subject_missing_edges(inputs: StudyInputs) -> DataFrame:
     """Subjects whose averaged connectome still has NULL cells: n_null_edges and the wholly missing regions."""
-    averaged = all_run_averages(inputs)
+    averaged = materialize(all_run_averages(inputs))
     nulls = averaged.where(F.col("y").isNull()).groupBy("subject", "strategy", "atlas").agg(
         F.count(F.lit(1)).alias("n_null_edges")
     )
@@ -56,7 +57,7 @@ def subject_missing_edges(inputs: StudyInputs) -> DataFrame:
 
 def region_coverage(inputs: StudyInputs) -> DataFrame:
     """Per strategy, atlas and region: subjects with a valid matrix, and those missing the region entirely."""
-    averaged = all_run_averages(inputs)
+    averaged = materialize(all_run_averages(inputs))
     groups = averaged.select("subject", "strategy", "atlas").distinct().groupBy("strategy", "atlas").agg(
         F.count(F.lit(1)).alias("n_subjects")
     )

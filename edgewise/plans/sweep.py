@@ -20,6 +20,7 @@ import warnings
 from functools import cached_property
 
 import numpy as np
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,13 +28,12 @@ from pyspark.sql import types as T
 from edgewise.operators.cohort import exclusion_ledger, matrix_counts, phenotype_subjects
 from edgewise.operators.design import Term, build_terms, is_column_name, solve_design
 from edgewise.operators.edges import average_runs, label_edges
-from edgewise.operators.fdr import fdr_bh, fdr_bh_distributed
+from edgewise.operators.fdr import fdr_bh_distributed
 from edgewise.operators.motion import FD_MAX_LIMIT, FD_MEAN_LIMIT, motion_by_subject
 from edgewise.operators.ols import edge_inference, edge_sums
 from edgewise.plans.inputs import StudyInputs
 from edgewise.plans.lineage import materialize
 from edgewise.plans.specs import StudySpec, specs_frame
-from edgewise.sources.atlas import atlas_sizes
 from edgewise.sources.matrices import run_triangles
 from edgewise.sources.phenotype import scan_phenotype
 from edgewise.sources.sidecars import parsed_sidecars
@@ -41,9 +41,6 @@ from edgewise.sources.sidecars import parsed_sidecars
 # Largest estimated size of the per-subject weight table that is broadcast to the edge aggregation.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-# Studies with more edges than this are FDR-corrected without ordering a study's edges in one task.
-SINGLE_TASK_FAMILY_LIMIT = 500_000
-
 FAILURE_SCHEMA = T.StructType([
     T.StructField("spec_id", T.LongType(), False),
     T.StructField("reason", T.StringType(), False),
@@ -119,11 +116,6 @@ class Sweep:
         )
         return materialize(df)
 
-    @cached_property
-    def atlas_size_map(self) -> dict[str, int]:
-        """{atlas: R} from the fixed-size atlas table."""
-        return {r["atlas"]: int(r["n_regions"]) for r in atlas_sizes(self.inputs.atlas_regions).collect()}
-
     @cached_property
     def phenotype_columns(self) -> list[str]:
         return [c for c in self.phenotype.columns if c != "participant_id"]
@@ -153,12 +145,25 @@ class Sweep:
         unknown = [c for c in named if is_column_name(c) and c not in self.phenotype.columns]
         if unknown:
             return f"unknown covariate column(s): {', '.join(unknown)}"
+        wrong = [c for c in spec.numerical_covariates if not is_column_name(c) and not self._can_evaluate(c)]
+        wrong += [c for c in spec.categorical_covariates if not is_column_name(c) and c not in self.phenotype.columns]
+        if wrong:
+            return f"covariate(s) that are no column and no expression over numeric columns: {', '.join(wrong)}"
         return None
 
     def _numeric(self, source: str) -> Column:
         if is_column_name(source):
-            return F.col(source).cast("double")
-        return F.expr(source).cast("double")
+            return F.col(source).try_cast("double")
+        return F.expr(source).try_cast("double")
+
+    def _can_evaluate(self, expression: str) -> bool:
+        """Whether an expression uses only mean_fd and numeric phenotype columns."""
+        numeric = [c for c, kind in self.phenotype.dtypes if kind == "double"]
+        try:
+            self.phenotype.select(*numeric, F.lit(0.0).alias("mean_fd")).select(F.expr(expression).cast("double"))
+        except (AnalysisException, ParseException):
+            return False
+        return True
 
     @cached_property
     def checked_specs(self) -> list[StudySpec]:
@@ -359,20 +364,23 @@ class Sweep:
         p = len(names)
         if not self.terms:
             return {}
-        aggs = [
-            F.sum(F.col("xs")[a] * F.col("xs")[b]).alias(f"g_{a}_{b}") for a in range(p) for b in range(a, p)
-        ] + [F.count(F.lit(1)).alias("n")]
-        rows = self.scaled_design.groupBy("spec_id").agg(*aggs).collect()
+        # Products of each subject's non-zero terms only: a category of many levels adds one term per subject.
+        filled = F.filter(F.transform("xs", lambda v, k: F.struct(k.alias("k"), v.alias("v"))), lambda t: t["v"] != 0)
+        products = F.transform(
+            "t",
+            lambda a, i: F.transform(
+                F.slice("t", i + 1, F.size("t")), lambda b: F.struct(a["k"].alias("a"), b["k"].alias("b"), (a["v"] * b["v"]).alias("v"))
+            ),
+        )
+        cells = self.scaled_design.select("spec_id", filled.alias("t")).select("spec_id", F.inline(F.flatten(products)))
+        grams = {sid: np.zeros((p, p)) for sid in self.terms}
+        for r in cells.groupBy("spec_id", "a", "b").agg(F.sum("v").alias("v")).collect():
+            grams[r["spec_id"]][r["a"], r["b"]] = grams[r["spec_id"]][r["b"], r["a"]] = r["v"]
         out = {}
-        for r in rows:
-            sid = int(r["spec_id"])
+        one, case = names.index("intercept"), names.index("is_case")
+        for sid, gram in grams.items():
             own = [names.index(t.name) for t in self.terms[sid]]
-            gram = np.zeros((p, p))
-            for a in range(p):
-                for b in range(a, p):
-                    gram[a, b] = gram[b, a] = r[f"g_{a}_{b}"]
-            sub = gram[np.ix_(own, own)]
-            out[sid] = (solve_design(sub, int(r["n"]), own.index(names.index("is_case"))), own)
+            out[sid] = (solve_design(gram[np.ix_(own, own)], round(gram[one, one]), own.index(case)), own)
         return out
 
     @cached_property
@@ -500,10 +508,7 @@ class Sweep:
         """Edge statistics with q-values, region indices and labels for every fitted study."""
         if not self.fits:
             return self.empty_results()
-        sizes = self.atlas_size_map
-        largest = max(sizes.get(s.atlas, 0) * (sizes.get(s.atlas, 0) - 1) // 2 for s in self.fitted_specs)
-        correct = fdr_bh if largest <= SINGLE_TASK_FAMILY_LIMIT else fdr_bh_distributed
-        with_q = correct(self.edge_stats, ["spec_id"])
+        with_q = fdr_bh_distributed(materialize(self.edge_stats), ["spec_id"])
         specs = F.broadcast(self.specs_df.select("spec_id", "strategy", "atlas"))
         labelled = with_q.join(specs, "spec_id").join(F.broadcast(label_edges(self.inputs.atlas_regions)), ["atlas", "edge_id"])
         return labelled.select(
@@ -541,7 +546,7 @@ class Sweep:
             if is_column_name(n):
                 missing = F.col(n).isNull() if n in cols else F.lit(True)
             else:
-                missing = F.expr(n).isNull()
+                missing = F.expr(n).isNull() if self._can_evaluate(n) else F.lit(True)
             items.append(F.struct(F.lit(n).alias("column_name"), missing.alias("missing")))
         t = self.cohort.select("spec_id", "subject", F.explode(F.array(*items)).alias("t"))
         t = t.select("spec_id", "subject", "t.column_name", "t.missing").join(F.broadcast(table), ["spec_id", "column_name"])

@@ -71,6 +71,22 @@ def _keep(df: DataFrame, strategies=None, pairs=None) -> DataFrame:
     return df
 
 
+def run_files(files: DataFrame, suffix: str, strategies=None, pairs=None) -> DataFrame:
+    """Listed versions of run files of one kind, with the entities of their names; every other file is left out."""
+    return _keep(_with_entities(files, suffix, "run"), strategies, pairs)
+
+
+def latest_parsed(parsed: DataFrame, suffix: str, columns: list[str]) -> DataFrame:
+    """The given columns of each path's latest version, with modified_at and the entities of the name.
+
+    Files are parsed before this shuffle, so what travels is the parsed columns and never a file's text.
+    """
+    latest = parsed.groupBy("path").agg(
+        *(F.max_by(c, "modified_at").alias(c) for c in columns), F.max("modified_at").alias("modified_at")
+    )
+    return _with_entities(latest, suffix, "run").drop("kind")
+
+
 def current_run_sidecars(sidecar_files: DataFrame, strategies=None) -> DataFrame:
     """Current versions of run sidecars, with entities and content.
 

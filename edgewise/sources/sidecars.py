@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edgewise.sources.files import current_run_sidecars
+from edgewise.functions.naming import SIDECAR_SUFFIX
+from edgewise.sources.files import latest_parsed, run_files
 
 _MOTION = T.StructType([T.StructField("FDMean", T.DoubleType()), T.StructField("FDMax", T.DoubleType())])
 _OBJECT = T.MapType(T.StringType(), T.StringType())
+_STRICT = {"allowSingleQuotes": "false"}
 
 SIDECAR_STATUSES = ("ok", "unparseable", "empty", "missing_key", "not_finite")
 
@@ -22,33 +24,40 @@ def sidecar_motion(content: Column) -> Column:
     """struct(fd_mean, fd_max, status) of a sidecar's text.
 
     status: 'unparseable' unless the text is a JSON object (bare NaN and Infinity count as numbers),
-    'empty' for {}, 'missing_key' when FDMean or FDMax is absent or not a number, 'not_finite' when
+    'empty' for {}, 'missing_key' when FDMean or FDMax is absent or not a number (a quoted value is text), 'not_finite' when
     either is NaN or infinite, else 'ok'.  The two values are kept only when they are finite numbers.
     """
-    obj = F.from_json(content, _OBJECT)
-    typed = F.from_json(content, _MOTION)
+    # Within brackets, text after the object and a second object make the whole invalid or a longer list.
+    listed = F.from_json(F.concat(F.lit("["), content, F.lit("]")), T.ArrayType(_OBJECT), _STRICT)
+    obj = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    typed = F.from_json(content, _MOTION, _STRICT)
+    quoted = content.rlike(r'"FD(?:Mean|Max)"\s*:\s*"')
     fd_mean, fd_max = typed["FDMean"], typed["FDMax"]
     has_keys = F.map_contains_key(obj, F.lit("FDMean")) & F.map_contains_key(obj, F.lit("FDMax"))
     status = (
         F.when(obj.isNull(), F.lit("unparseable"))
         .when(F.size(obj) == 0, F.lit("empty"))
-        .when(~has_keys | fd_mean.isNull() | fd_max.isNull(), F.lit("missing_key"))
+        .when(~has_keys | quoted | fd_mean.isNull() | fd_max.isNull(), F.lit("missing_key"))
         .when(~(_finite(fd_mean) & _finite(fd_max)), F.lit("not_finite"))
         .otherwise(F.lit("ok"))
     )
-    keep_mean = F.when(fd_mean.isNotNull() & _finite(fd_mean), fd_mean)
-    keep_max = F.when(fd_max.isNotNull() & _finite(fd_max), fd_max)
+    readable = obj.isNotNull() & ~quoted
+    keep_mean = F.when(readable & fd_mean.isNotNull() & _finite(fd_mean), fd_mean)
+    keep_max = F.when(readable & fd_max.isNotNull() & _finite(fd_max), fd_max)
     return F.struct(keep_mean.alias("fd_mean"), keep_max.alias("fd_max"), status.alias("status"))
 
 
 def parsed_sidecars(sidecar_files: DataFrame, strategies=None) -> DataFrame:
     """Every current run sidecar (optionally of some strategies only) with entities, modified_at and its
     parsed motion record."""
-    cur = current_run_sidecars(sidecar_files, strategies)
-    return cur.select(
-        "path", "subject", "session", "task", "run", "strategy", "atlas", "modified_at",
-        sidecar_motion(F.col("content")).alias("m"),
-    ).select("*", "m.fd_mean", "m.fd_max", "m.status").drop("m")
+    listed = run_files(sidecar_files, SIDECAR_SUFFIX, strategies)
+    parsed = listed.select("path", "modified_at", sidecar_motion(F.col("content")).alias("m"))
+    names = F.array(*map(F.lit, SIDECAR_STATUSES))
+    small = parsed.select("path", "modified_at", "m.fd_mean", "m.fd_max", F.array_position(names, F.col("m.status")).alias("code"))
+    return latest_parsed(small, SIDECAR_SUFFIX, ["fd_mean", "fd_max", "code"]).select(
+        "path", "subject", "session", "task", "run", "strategy", "atlas", "modified_at", "fd_mean", "fd_max",
+        F.element_at(names, F.col("code").cast("int")).alias("status"),
+    )
 
 
 def scan_qc_sidecars(sidecar_files: DataFrame) -> DataFrame:
