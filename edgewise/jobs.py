@@ -18,9 +18,9 @@ from edgewise.operators.fdr import fdr_bh_bucketed
 from edgewise.operators.matrices import result_matrices, summarize_results, symmetrize
 from edgewise.plans import reports
 from edgewise.plans.inputs import read_inputs
-from edgewise.plans.lineage import work_folder
+from edgewise.plans.lineage import materialize, work_folder
 from edgewise.plans.specs import StudySpec, load_specs
-from edgewise.plans.study import EDGE_COLUMNS, run_study, run_sweep, upsert_study_results
+from edgewise.plans.study import EDGE_COLUMNS, read_results, run_study, run_sweep, upsert_study_results
 from edgewise.plans.sweep import StudyError, Sweep
 from edgewise.sources import atlas as atlas_src
 from edgewise.sources import files as file_src
@@ -28,7 +28,7 @@ from edgewise.sources import matrices as matrix_src
 from edgewise.sources import phenotype as pheno_src
 from edgewise.sources import sidecars as sidecar_src
 from edgewise.sources.sinks import (
-    MATRIX_SUFFIXES, read_edge_table, read_matrix_file, study_stem, write_edge_table, write_matrices,
+    MATRIX_SUFFIXES, read_edge_table, read_matrix_file, read_partitioned, study_stem, write_edge_table, write_matrices,
 )
 
 DEFAULT_STUDY = StudySpec(strategy="Base", atlas="grid24", case_group="SCZ", control_group="CTRL")
@@ -69,7 +69,7 @@ def current_file_versions(spark: SparkSession, folder: str) -> DataFrame:
     for source, files in (("sidecar_files", inputs.sidecar_files), ("matrix_files", inputs.matrix_files)):
         batch = file_src.current_versions(files).withColumn("source", F.lit(source))
         upsert_latest(batch, table, key="path", order="modified_at", buckets=16)
-    return spark.read.parquet(table).select(
+    return read_partitioned(spark, table).select(
         "path", "source", "modified_at", "length", "content", "n_rows", "n_versions"
     )
 
@@ -81,7 +81,7 @@ def discover_run_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_qc_sidecars(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed sidecars; sidecars that are not ok are also written to a quarantine table."""
-    parsed = sidecar_src.scan_qc_sidecars(read_inputs(spark, folder).sidecar_files)
+    parsed = materialize(sidecar_src.scan_qc_sidecars(read_inputs(spark, folder).sidecar_files))
     parsed.where(F.col("status") != "ok").select("path", F.col("status").alias("reason")).write.parquet(
         work_folder(spark, "sidecar-quarantine")
     )
@@ -91,7 +91,7 @@ def scan_qc_sidecars(spark: SparkSession, folder: str) -> DataFrame:
 def validate_matrix_files(spark: SparkSession, folder: str) -> DataFrame:
     """Matrix validation; invalid files are also written to a quarantine table with their reason."""
     inputs = read_inputs(spark, folder)
-    checked = matrix_src.validate_matrix_files(inputs.matrix_files, inputs.atlas_regions)
+    checked = materialize(matrix_src.validate_matrix_files(inputs.matrix_files, inputs.atlas_regions))
     checked.where(~F.col("valid")).select("path", "reason").write.parquet(work_folder(spark, "matrix-quarantine"))
     return checked
 
@@ -344,9 +344,7 @@ def upsert_results(spark: SparkSession, folder: str) -> DataFrame:
         sw = Sweep(inputs, specs)
         if sw.fits:
             upsert_study_results(sw.results.select(*cols), table)
-    if not sw.fits:
-        return sw.empty_results().select(*cols)
-    return spark.read.parquet(table).withColumn("spec_id", F.col("spec_id").cast("bigint")).select(*cols)
+    return read_results(spark, table, cols)
 
 
 def significant_edges(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from edgewise.plans.specs import StudySpec
 from edgewise.plans.study import SWEEP_COLUMNS
 from edgewise.plans.sweep import Sweep
 from edgewise.sources.files import current_versions
-from edgewise.sources.sinks import path_exists, write_partitioned
+from edgewise.sources.sinks import read_partitioned, table_has_rows, write_partitioned
 from edgewise.streaming.tables import upsert_latest
 
 REFRESH_SCHEMA = "source string, path string, modified_at timestamp, length bigint, content string"
@@ -41,6 +41,13 @@ def affected_specs(batch: DataFrame, specs: list[StudySpec]) -> list[StudySpec]:
     return [s for s in specs if s.strategy in side or (s.strategy, s.atlas) in mats]
 
 
+def _listing(spark: SparkSession, table: str) -> DataFrame:
+    """Current listing rows; none as long as no file of the kind has arrived."""
+    if not table_has_rows(spark, table):
+        return spark.createDataFrame([], REFRESH_SCHEMA).select(*LISTING)
+    return read_partitioned(spark, table).select(*LISTING)
+
+
 def merge_refresh_batch(
     batch: DataFrame, epoch: int, base_inputs: StudyInputs, specs: list[StudySpec], out_dir: str, buckets: int = 16
 ) -> None:
@@ -55,8 +62,7 @@ def merge_refresh_batch(
     inputs = StudyInputs(
         participants=base_inputs.participants,
         atlas_regions=base_inputs.atlas_regions,
-        sidecar_files=spark.read.parquet(f"{base}/sidecar_files").select(*LISTING),
-        matrix_files=spark.read.parquet(f"{base}/matrix_files").select(*LISTING),
+        **{name: _listing(spark, f"{base}/{name}") for name in ("sidecar_files", "matrix_files")},
     )
     sweep = Sweep(inputs, todo)
     if sweep.fits:
@@ -107,10 +113,10 @@ def read_refreshed_results(spark: SparkSession, out_dir: str) -> DataFrame:
     """Result rows of every study whose latest refresh succeeded."""
     base = out_dir.rstrip("/")
     cols = ["spec_id", "edge_id", "betas", "stand_betas", "pvals", "qval"]
-    if not path_exists(spark, f"{base}/results"):
+    if not table_has_rows(spark, f"{base}/results"):
         return Sweep.empty_results_for(spark).select(*cols)
-    ok = spark.read.parquet(f"{base}/state").where(F.col("status") == "ok").select(
+    ok = read_partitioned(spark, f"{base}/state").where(F.col("status") == "ok").select(
         F.col("spec_id").cast("bigint").alias("spec_id")
     )
-    res = spark.read.parquet(f"{base}/results").withColumn("spec_id", F.col("spec_id").cast("bigint"))
+    res = read_partitioned(spark, f"{base}/results").withColumn("spec_id", F.col("spec_id").cast("bigint"))
     return res.join(F.broadcast(ok), "spec_id", "left_semi").select(*cols)

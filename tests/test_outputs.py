@@ -15,7 +15,8 @@ from edgewise.plans.specs import StudySpec
 from edgewise.plans.study import run_study, run_sweep
 from edgewise.plans.sweep import Sweep
 from edgewise.sources.atlas import scan_atlas
-from edgewise.sources.sinks import read_edge_table, read_matrix_file, study_stem
+from edgewise.sources import sinks
+from edgewise.sources.sinks import read_edge_table, read_matrix_file, read_partitioned, study_stem, write_partitioned
 from tests import fakes
 
 SPEC = StudySpec(strategy=fakes.STRATEGY, atlas=fakes.ATLAS)
@@ -106,10 +107,40 @@ def test_sweep_restart_skips_finished_and_rerun_replaces(spark):
     n_both = both.count()
     again = run_sweep(inputs, specs, out, redo=True)
     assert again.count() == n_both
-    failures = spark.read.parquet(f"{out}/failures").collect()
+    failures = read_partitioned(spark, f"{out}/failures").collect()
     assert [int(r["spec_id"]) for r in failures] == [3]
 
 
+def test_bad_specs_leave_the_others_alone_and_reruns_replace(spark):
+    """A text column as number, an unknown name with a hyphen and a text column in an expression."""
+    inputs, _ = fakes.make_inputs(spark)
+    spec = lambda i, *c: StudySpec(spec_id=i, strategy="Base", atlas=fakes.ATLAS, numerical_covariates=c)
+    out = work_folder(spark, "bad-specs")
+    specs = [spec(1), spec(2, "site"), spec(3, "no-such"), spec(4, "site * 2")]
+    good = run_sweep(inputs, specs, out, group_size=3)
+    assert {r[0] for r in good.select("spec_id").distinct().collect()} == {1}
+    reasons = {int(r["spec_id"]): r["reason"] for r in read_partitioned(spark, f"{out}/failures").collect()}
+    assert reasons.keys() == {2, 3, 4} and all(reasons.values())
+    again = run_sweep(inputs, [spec(1, "no-such"), spec(2)], out, redo=True)
+    assert {r[0] for r in again.select("spec_id").distinct().collect()} == {2}
+    assert {int(r["spec_id"]) for r in read_partitioned(spark, f"{out}/failures").collect()} == {1, 3, 4}
+
+
+def test_stop_before_publishing_changes_nothing(spark, monkeypatch):
+    table = work_folder(spark, "publish")
+    rows = lambda *r: spark.createDataFrame(r, "k int, v string")
+    write_partitioned(rows((1, "a"), (2, "b")), table, ["k"])
+    before = read_partitioned(spark, table)
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "make_folder", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            write_partitioned(rows((2, "new")), table, ["k"])
+    assert sorted(map(tuple, read_partitioned(spark, table).select("k", "v").collect())) == [(1, "a"), (2, "b")]
+    write_partitioned(rows((2, "new"), (3, "c")), table, ["k"], removed=("k=1",))
+    assert sorted(map(tuple, read_partitioned(spark, table).select("k", "v").collect())) == [(2, "new"), (3, "c")]
+    assert sorted(map(tuple, before.select("k", "v").collect())) == [(1, "a"), (2, "b")]
+
+
 def test_late_rewrite_replaces_older_version(spark):
     p, s, m, a, _ = fakes.make_study()
     path, ts, n, text = next(r for r in m if "correlation" in r[0] and r[0].endswith("run-2_feature-Base_atlas-toy4_desc-correlation_matrix.tsv"))

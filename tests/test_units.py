@@ -198,3 +198,25 @@ def test_distributed_bh_is_exact(spark):
     small = spark.createDataFrame([(0, k, v) for k, v in enumerate([0.01, 0.04, 0.04, 0.03, 0.5, None])], "fam int, edge_id int, pvals double")
     got = {r["edge_id"]: r["qval"] for r in fdr_bh_distributed(small, ["fam"]).collect()}
     assert [got[k] for k in range(5)] == pytest.approx([0.05, 0.05, 0.05, 0.05, 0.5]) and got[5] is None
+
+
+def test_strict_parsers(spark):
+    """Made-up damaged texts: each must be rejected, not read as something near it."""
+    from edgewise.functions.tokens import is_decimal
+    from edgewise.sources.sidecars import sidecar_motion
+
+    good = '{"FDMean": 0.1, "FDMax": 1.5}'
+    texts = {
+        good: "ok", "{'FDMean': 0.1, 'FDMax': 1.5}": "unparseable", good + " tail": "unparseable", good + good: "unparseable",
+        f"{good}, {good}": "unparseable", "": "unparseable", "{}": "empty", '{"FDMean": "NaN", "FDMax": 1.5}': "missing_key",
+        '{"FDMean": NaN, "FDMax": 1.5}': "not_finite",
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r[0]: r[1] for r in df.select("t", sidecar_motion(F.col("t"))["status"]).collect()} == texts
+    numbers = spark.createDataFrame([("34",), ("34\r",), ("34\n",)], "t string")
+    assert [r[0] for r in numbers.select(is_decimal(F.col("t"))).collect()] == [True, False, False]
+
+
+def test_one_region_atlas_has_no_edges(spark):
+    atlas = spark.createDataFrame([("one", 0, "c", "L", None), ("two", 0, "c", "A", None), ("two", 1, "c", "B", None)], "atlas string, roi int, code string, label string, network string")
+    assert [tuple(r) for r in upper_triangle_edges(atlas).collect()] == [("two", 0, 0, 1)]
