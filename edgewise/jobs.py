@@ -16,7 +16,7 @@ from edgewise.operators import edges as edge_ops
 from edgewise.operators import motion as motion_ops
 from edgewise.operators.fdr import fdr_bh_bucketed
 from edgewise.operators.matrices import result_matrices, summarize_results, symmetrize
-from edgewise.plans import reports
+from edgewise.plans import power, reports
 from edgewise.plans.inputs import read_inputs
 from edgewise.plans.lineage import materialize, work_folder
 from edgewise.plans.specs import StudySpec, load_specs
@@ -424,3 +424,8 @@ def quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def motion_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.motion_summary(read_inputs(spark, folder))
+
+
+def study_power_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest standardised effect that each study of the sweep could detect."""
+    return power.study_power_summary(_sweep(spark, folder))
