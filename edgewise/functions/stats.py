@@ -33,6 +33,14 @@ def student_t_two_sided(t: Column, df: Column) -> Column:
     return F.when(ok, p)
 
 
+def normal_two_sided(z: Column) -> Column:
+    """P(|Z| >= |z|) for a standard normal Z; NULL when z is NULL."""
+    tail = F.call_function(
+        "java_method", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), F.coalesce(F.abs(z), F.lit(0.0)) / F.lit(2.0**0.5)
+    )
+    return F.when(z.isNotNull(), tail.cast("double"))
+
+
 def population_sd_or_one(sd: Column) -> Column:
     """A control SD where 0 reads as 1 (so scaling never divides by zero); NULL stays NULL."""
     return F.when(sd == F.lit(0.0), F.lit(1.0)).otherwise(sd)

@@ -16,7 +16,7 @@ from edgewise.operators import edges as edge_ops
 from edgewise.operators import motion as motion_ops
 from edgewise.operators.fdr import fdr_bh_bucketed
 from edgewise.operators.matrices import result_matrices, summarize_results, symmetrize
-from edgewise.plans import power, reports
+from edgewise.plans import motion_benchmark, permutation, power, reports, signatures, site_meta
 from edgewise.plans.inputs import read_inputs
 from edgewise.plans.lineage import materialize, work_folder
 from edgewise.plans.specs import StudySpec, load_specs
@@ -33,6 +33,11 @@ from edgewise.sources.sinks import (
 
 DEFAULT_STUDY = StudySpec(strategy="Base", atlas="grid24", case_group="SCZ", control_group="CTRL")
 DEFAULT_ATLAS = "grid24"
+# Women against men among the controls, adjusted for age and motion.
+GROUP_COLUMN_STUDY = StudySpec(
+    strategy="Base", atlas="grid24", group_column="gender", case_group="F", control_group="M", base_categorical=(),
+    subset=("diagnosis", "CTRL"),
+)
 FORMULA_COVARIATES = ("power(age, 2)", "age * mean_fd")
 
 
@@ -301,6 +306,11 @@ def formula_covariates(spark: SparkSession, folder: str) -> DataFrame:
     return _fitted(_study(spark, folder, spec)).select(*EDGE_COLUMNS)
 
 
+def group_column_study(spark: SparkSession, folder: str) -> DataFrame:
+    """A study whose groups come from another phenotype column: women against men among the controls."""
+    return _fitted(_study(spark, folder, GROUP_COLUMN_STUDY)).select("edge_id", "i", "j", "betas", "stand_betas", "pvals", "qval")
+
+
 # ---------------------------------------------------------------- whole studies, files and sweeps
 def association_study(spark: SparkSession, folder: str) -> DataFrame:
     return run_study(read_inputs(spark, folder), DEFAULT_STUDY, work_folder(spark, "study"))
@@ -429,3 +439,23 @@ def motion_summary(spark: SparkSession, folder: str) -> DataFrame:
 def study_power_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Smallest standardised effect that each study of the sweep could detect."""
     return power.study_power_summary(_sweep(spark, folder))
+
+
+def site_meta_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Every study fitted per acquisition site, with the site effects combined per edge."""
+    return site_meta.site_meta_analysis(_sweep(spark, folder))
+
+
+def permutation_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Permutation p-values of every study, corrected for testing all of its edges."""
+    return permutation.permutation_sweep(_sweep(spark, folder))
+
+
+def signature_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly subjects outside each study show its case-control pattern."""
+    return signatures.signature_scores(_sweep(spark, folder))
+
+
+def motion_connectivity_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Head motion left in connectivity, per denoising strategy and atlas."""
+    return motion_benchmark.motion_connectivity_benchmark(read_inputs(spark, folder))

@@ -60,17 +60,20 @@ def exclusion_ledger(
 ) -> DataFrame:
     """(spec_id, subject) rows for every phenotype subject and study, with the first exclusion reason.
 
-    subjects: phenotype_subjects; motion: motion_by_subject; matrices: matrix_counts; specs: the study
-    table (spec_id, strategy, atlas, case_group, control_group, ...).  Every subject is repeated once per
+    subjects: phenotype_subjects; motion: motion_by_subject; matrices: matrix_counts; specs: specs_frame.  Every subject is repeated once per
     study by exploding the short list of study ids, then joined to the per-strategy motion record and the
-    per-strategy-and-atlas matrix count.  Diagnosis codes are compared exactly.
+    per-strategy-and-atlas matrix count.  Group and subset values are compared exactly.
     """
     s = subjects.withColumn("spec_id", F.explode(F.array(*[F.lit(int(x)).cast("bigint") for x in spec_ids])))
-    s = s.join(F.broadcast(specs.select("spec_id", "strategy", "atlas", "case_group", "control_group")), "spec_id")
+    study = ["strategy", "atlas", "case_group", "control_group", "group_column", "subset_column", "subset_value"]
+    s = s.join(F.broadcast(specs.select("spec_id", *study)), "spec_id")
     s = s.join(motion.select("subject", "strategy", "n_sidecars", "reason", "mean_fd"), ["subject", "strategy"], "left")
     s = s.join(matrices, ["subject", "strategy", "atlas"], "left")
-    diag = F.col("row.diagnosis")
-    in_contrast = diag.isNotNull() & ((diag == F.col("case_group")) | (diag == F.col("control_group")))
+    columns = [f.name for f in subjects.schema["row"].dataType]
+    values = F.create_map(*[x for c in columns for x in (F.lit(c), F.col("row")[c].cast("string"))])
+    group = F.element_at(values, F.col("group_column"))
+    in_subset = F.col("subset_column").isNull() | (F.element_at(values, F.col("subset_column")) == F.col("subset_value"))
+    in_contrast = F.coalesce(in_subset & ((group == F.col("case_group")) | (group == F.col("control_group"))), F.lit(False))
     status = (
         F.when(F.col("n_rows") > 1, F.lit("duplicate_id"))
         .when(F.coalesce(F.col("n_sidecars"), F.lit(0)) == 0, F.lit("no_sidecar"))
@@ -84,5 +87,5 @@ def exclusion_ledger(
         F.coalesce(F.col("n_sidecars"), F.lit(0)).cast("bigint").alias("n_sidecars"),
         F.coalesce(F.col("n_matrices"), F.lit(0)).cast("bigint").alias("n_matrices"),
         "mean_fd", "row",
-        F.when(in_contrast, (diag == F.col("case_group")).cast("double")).alias("is_case"),
+        F.when(in_contrast, (group == F.col("case_group")).cast("double")).alias("is_case"),
     )

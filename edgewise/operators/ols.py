@@ -29,6 +29,7 @@ def edge_sums(stack: DataFrame, n_basis: int) -> DataFrame:
         F.min(y).alias("y_min"),
         F.max(y).alias("y_max"),
         F.count(F.when(ctrl, y)).alias("n_controls"),
+        F.avg(F.when(ctrl, y)).alias("control_mean"),
         F.stddev_pop(F.when(ctrl, y)).alias("control_sd_raw"),
     ] + [F.sum(F.col(f"q_{k}") * y).alias(f"s_{k}") for k in range(n_basis)]
     return stack.groupBy("spec_id", "edge_id").agg(*aggs)
@@ -50,7 +51,7 @@ def edge_inference(sums: DataFrame, fits: DataFrame, n_basis: int) -> DataFrame:
     betas = F.when(complete, F.col("wy"))
     se = F.when(testable, F.sqrt(sse / F.col("df") * F.col("g_cc")))
     out = s.select(
-        "spec_id", "edge_id", "n", "df", betas.alias("betas"), se.alias("se"), "n_controls",
+        "spec_id", "edge_id", "n", "df", betas.alias("betas"), se.alias("se"), "n_controls", "control_mean",
         F.when(F.col("n_controls") > 0, population_sd_or_one(F.col("control_sd_raw"))).alias("control_sd"),
     )
     out = out.withColumn("t", F.try_divide(F.col("betas"), F.col("se")))

@@ -27,8 +27,10 @@ def split_names(text: str | None) -> tuple[str, ...]:
 
 @dataclass(frozen=True)
 class StudySpec:
-    """One case-control study: a denoising strategy, an atlas, two diagnosis codes and extra covariates.
+    """One study: a denoising strategy, an atlas, two groups and covariates.
 
+    The groups are the subjects whose group_column equals case_group or control_group, compared as text.  A
+    subset of (column, value) narrows the cohort first.  The model has the base covariates and the extra ones.
     numerical_covariates may be phenotype column names or Spark SQL expressions over phenotype
     columns and mean_fd (for example 'power(age, 2)', 'ln(age)', 'age * mean_fd').
     """
@@ -42,6 +44,10 @@ class StudySpec:
     spec_id: int = 0
     categorical_text: str | None = None
     numerical_text: str | None = None
+    group_column: str = "diagnosis"
+    base_numeric: tuple[str, ...] = ("age", "mean_fd")
+    base_categorical: tuple[str, ...] = ("gender",)
+    subset: tuple[str, str] | None = None
 
     @staticmethod
     def from_row(row) -> "StudySpec":
@@ -71,4 +77,8 @@ def load_specs(analysis_specs: DataFrame) -> list[StudySpec]:
 
 
 def specs_frame(spark: SparkSession, specs: list[StudySpec]) -> DataFrame:
-    return spark.createDataFrame([s.as_row() for s in specs], SPEC_SCHEMA)
+    """The studies as rows of analysis_specs, with group_column, subset_column and subset_value beside them."""
+    schema = T.StructType(SPEC_SCHEMA.fields + [
+        T.StructField(c, T.StringType(), True) for c in ("group_column", "subset_column", "subset_value")
+    ])
+    return spark.createDataFrame([(*s.as_row(), s.group_column, *(s.subset or (None, None))) for s in specs], schema)

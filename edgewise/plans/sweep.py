@@ -35,7 +35,7 @@ from edgewise.plans.inputs import StudyInputs
 from edgewise.plans.lineage import materialize
 from edgewise.plans.specs import StudySpec, specs_frame
 from edgewise.sources.matrices import run_triangles
-from edgewise.sources.phenotype import scan_phenotype
+from edgewise.sources.phenotype import NUMERIC_COLUMNS, scan_phenotype
 from edgewise.sources.sidecars import parsed_sidecars
 
 # Largest estimated size of the per-subject weight table that is broadcast to the edge aggregation.
@@ -79,6 +79,16 @@ class Sweep:
         self.broadcast_limit_bytes = broadcast_limit_bytes
         self.static_failures: dict[int, str] = {}
 
+    def related(self, specs: list[StudySpec]) -> Sweep:
+        """Other studies over the run files that this sweep has already parsed; they may only use its strategies
+        and atlases."""
+        pairs = {(s.strategy, s.atlas) for s in self.specs}
+        if not {(s.strategy, s.atlas) for s in specs} <= pairs:
+            raise ValueError("a related sweep needs strategies and atlases of this one")
+        other = Sweep(self.inputs, specs, self.fd_max_limit, self.fd_mean_limit, self.broadcast_limit_bytes)
+        other.triangles, other.motion = self.triangles, self.motion
+        return other
+
     # ------------------------------------------------------------------ inputs and cohort
     @cached_property
     def specs_df(self) -> DataFrame:
@@ -86,7 +96,9 @@ class Sweep:
 
     @cached_property
     def phenotype(self) -> DataFrame:
-        return scan_phenotype(self.inputs.participants)
+        """Typed phenotype rows; a column that groups or narrows a cohort keeps its text."""
+        as_text = {s.group_column for s in self.specs} | {s.subset[0] for s in self.specs if s.subset}
+        return scan_phenotype(self.inputs.participants, tuple(c for c in NUMERIC_COLUMNS if c not in as_text))
 
     @cached_property
     def subjects(self) -> DataFrame:
@@ -99,7 +111,7 @@ class Sweep:
 
     @cached_property
     def motion(self) -> DataFrame:
-        return motion_by_subject(self.sidecars, self.fd_max_limit, self.fd_mean_limit)
+        return materialize(motion_by_subject(self.sidecars, self.fd_max_limit, self.fd_mean_limit))
 
     @cached_property
     def triangles(self) -> DataFrame:
@@ -130,9 +142,8 @@ class Sweep:
 
     # ------------------------------------------------------------------ design
     def _columns_of(self, spec: StudySpec) -> tuple[list[str], list[str]]:
-        numeric = ["age", "mean_fd", *spec.numerical_covariates]
-        categorical = ["gender", *[c for c in spec.categorical_covariates if c != "gender"]]
-        return numeric, list(dict.fromkeys(categorical))
+        numeric = dict.fromkeys([*spec.base_numeric, *spec.numerical_covariates])
+        return list(numeric), list(dict.fromkeys([*spec.base_categorical, *spec.categorical_covariates]))
 
     def _static_check(self, spec: StudySpec) -> str | None:
         if spec.case_group == spec.control_group:
@@ -142,6 +153,11 @@ class Sweep:
         named = [*spec.numerical_covariates, *spec.categorical_covariates]
         if "mean_fd" in spec.categorical_covariates or "mean_fd" in spec.numerical_covariates:
             return "a covariate is named mean_fd"
+        chosen = [spec.group_column, *spec.base_categorical, *[c for c in spec.base_numeric if c != "mean_fd"]]
+        chosen += [spec.subset[0]] if spec.subset else []
+        absent = [c for c in chosen if c not in self.phenotype.columns]
+        if absent:
+            return f"unknown phenotype column(s): {', '.join(absent)}"
         unknown = [c for c in named if is_column_name(c) and c not in self.phenotype.columns]
         if unknown:
             return f"unknown covariate column(s): {', '.join(unknown)}"
@@ -212,7 +228,7 @@ class Sweep:
         """(spec_id, subject, is_case, column, kind, num, cat): each study's model columns per cohort subject."""
         if not self.checked_specs:
             return None
-        pairs = sorted({(c, k) for _, c, k in self.model_column_rows})
+        pairs = sorted({(c, k) for _, c, k in self.model_column_rows}) or [("mean_fd", "numeric")]
         return self._stacked(pairs).join(F.broadcast(self.model_columns), ["spec_id", "column", "kind"])
 
     @cached_property
@@ -495,20 +511,21 @@ class Sweep:
 
     @cached_property
     def edge_stats(self) -> DataFrame:
-        """Per (spec_id, edge_id): n, df, betas, se, t, pvals, n_controls, control_sd, stand_betas."""
+        """Per (spec_id, edge_id): n, df, betas, se, t, pvals, n_controls, control_mean, control_sd, stand_betas."""
         if not self.fits:
             return self.empty_results().select(
-                "spec_id", "edge_id", "n", "df", "betas", "se", "n_controls", "control_sd", "t", "pvals", "stand_betas"
+                "spec_id", "edge_id", "n", "df", "betas", "se", "n_controls", F.lit(None).cast("double").alias("control_mean"),
+                "control_sd", "t", "pvals", "stand_betas",
             )
         sums = edge_sums(self.stack, self.n_basis)
-        return edge_inference(sums, self.fit_table, self.n_basis)
+        return materialize(edge_inference(sums, self.fit_table, self.n_basis))
 
     @cached_property
     def results(self) -> DataFrame:
         """Edge statistics with q-values, region indices and labels for every fitted study."""
         if not self.fits:
             return self.empty_results()
-        with_q = fdr_bh_distributed(materialize(self.edge_stats), ["spec_id"])
+        with_q = fdr_bh_distributed(self.edge_stats, ["spec_id"])
         specs = F.broadcast(self.specs_df.select("spec_id", "strategy", "atlas"))
         labelled = with_q.join(specs, "spec_id").join(F.broadcast(label_edges(self.inputs.atlas_regions)), ["atlas", "edge_id"])
         return labelled.select(
@@ -538,7 +555,7 @@ class Sweep:
         cols = set(self.phenotype.columns) | {"mean_fd"}
         wanted = []
         for spec in self.specs:
-            names = ["age", "gender", "mean_fd", *spec.numerical_covariates, *spec.categorical_covariates]
+            names = [name for kind in self._columns_of(spec) for name in kind]
             wanted += [(spec.spec_id, n) for n in dict.fromkeys(names)]
         table = self.spark.createDataFrame(wanted, "spec_id bigint, column_name string")
         items = []
