@@ -269,7 +269,8 @@ class Sweep:
 
     @cached_property
     def terms(self) -> dict[int, list[Term]]:
-        """Model terms of every study that passes the cohort checks."""
+        """Model terms of every study whose cohort has no missing covariate.  A study that lacks a group keeps its design,
+        though its case effect is not estimable."""
         out = {}
         for spec in self.checked_specs:
             cases, controls = self.group_counts[spec.spec_id]
@@ -280,7 +281,6 @@ class Sweep:
             if cases == 0 or controls == 0:
                 which = "case" if cases == 0 else "control"
                 self.static_failures[spec.spec_id] = f"no {which} subject in the cohort"
-                continue
             lacking = sorted(c for c, n in summary["missing"].items() if n > 0)
             if lacking:
                 self.static_failures[spec.spec_id] = f"cohort subjects lack {', '.join(lacking)}"
@@ -407,7 +407,8 @@ class Sweep:
             if fit.estimable:
                 out[sid] = (fit, own)
             else:
-                self.static_failures[sid] = "the case effect is not estimable (is_case is in the span of the covariates)"
+                reason = "the case effect is not estimable (is_case is in the span of the covariates)"
+                self.static_failures.setdefault(sid, reason)
         return out
 
     @cached_property

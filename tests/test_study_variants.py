@@ -211,3 +211,11 @@ def test_study_folder_needs_the_main_columns(spark, tmp_path):
     (tmp_path / "participants.tsv").write_text("participant_id\tage\n01\t30\n")
     with pytest.raises(ValueError, match="gender, diagnosis"):
         read_study_folder(spark, str(tmp_path), {})
+
+
+def test_absent_group_keeps_its_design(spark):
+    inputs, truth = fakes.make_inputs(spark)
+    sweep = Sweep(inputs, [StudySpec(strategy=fakes.STRATEGY, atlas=fakes.ATLAS, case_group="none of these")])
+    fit, own = sweep.solutions[0]
+    assert fit.n == sum(t[0] == 0.0 for t in truth.values()) and len(own) == 5 and not fit.estimable
+    assert "no case subject" in sweep.failure_reason(0) and sweep.results.count() == 0
