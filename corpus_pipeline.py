@@ -25,7 +25,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the mix of sources at their target weights takes."""
+    """Put the documents in an order that interleaves the sources at their target weights."""
     return mixing.keep_in_mix(docs)
 
 

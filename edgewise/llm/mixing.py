@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.plans.lineage import materialize
@@ -35,9 +35,9 @@ def fair_period(shares: list[int]) -> list[tuple[int, int]]:
 def target_shares(sizes: dict[str, int], power: float = 0.9, period: int = 1000) -> dict[str, int]:
     """Weights in parts of `period`: each source's size to a power under 1, which lifts small sources.
 
-    Every source that has any text gets at least one part; rounding goes by largest remainder.
+    Every source gets at least one part; rounding goes by largest remainder.
     """
-    raised = {s: n**power for s, n in sizes.items() if n > 0}
+    raised = {s: max(n, 1) ** power for s, n in sizes.items()}
     free = period - len(raised)
     exact = {s: free * r / sum(raised.values()) for s, r in raised.items()}
     parts = {s: 1 + int(x) for s, x in exact.items()}
@@ -46,19 +46,34 @@ def target_shares(sizes: dict[str, int], power: float = 0.9, period: int = 1000)
     return parts
 
 
+def _schedule(spark: SparkSession, shares: dict[str, int], blocks: dict[str, int]) -> DataFrame:
+    """Slot of every block: source, block, slot.
+
+    Sources take turns as in fair_period, repeated.  A turn of a source that has run out takes no slot, so the next
+    blocks move up: slots are consecutive, and the sources that are left keep their weights among themselves.
+    """
+    names = sorted(shares.keys() & blocks.keys())
+    turns = [{"source": names[s], "turn": i, "parts": shares[names[s]], "blocks": blocks[names[s]]} for s, i in fair_period([shares[n] for n in names])]
+    turn = "array<struct<source: string, turn: long, parts: long, blocks: long>>"
+    listed = lambda rows: F.from_json(F.lit(json.dumps(rows)), turn)
+    periods = max((-(-blocks[n] // shares[n]) for n in names), default=0)
+    taken = F.aggregate(listed([t for t in turns if t["turn"] == 0]), F.lit(0).cast("long"), lambda n, t: n + F.least(t["blocks"], F.col("id") * t["parts"]))
+    left = F.filter(listed(turns), lambda t: F.col("id") * t["parts"] + t["turn"] < t["blocks"])
+    slots = spark.range(periods).select("id", taken.alias("taken"), F.posexplode(left).alias("at", "t"))
+    return slots.select("t.source", (F.col("id") * F.col("t.parts") + F.col("t.turn")).alias("block"), (F.col("taken") + F.col("at")).alias("slot"))
+
+
 def mix_sources(docs: DataFrame, shares: dict[str, int] | None = None, block_bytes: int = 1 << 16, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Give every document its place in a stream that keeps the sources at their target weights.
 
     Each source's documents, in hash order, are cut into blocks of block_bytes of text; a document belongs to
-    the block where it starts.  Blocks take the slots of fair_period, repeated: block i of a source with k
-    slots a period lands in period i div k.  shares maps a source to its parts; the default is target_shares
+    the block where it starts.  Blocks take turns as in fair_period, and once a source has run out the others take
+    its turns, so every block has a slot.  shares maps a source to its parts; the default is target_shares
     of the sources' bytes.  The number of sources must be small (at most the period, 1000 parts).
 
-    Returns doc_id, source, n_bytes, block, slot, and in_mix: whether the slot lies within as many slots as
-    there are blocks of text.  So what a large source has beyond its weight falls out of the mix, and
-    a source that runs out early leaves its later slots empty.  One row per document, none dropped.  A null source is the
-    source ''; null and empty texts have no bytes and start where the next document does.  Sources without a
-    share, or with no text at all, have a null slot and are not in the mix.
+    Returns doc_id, source, n_bytes, block, slot, and in_mix: whether the source has a share.  Only sources that
+    given shares leave out have no slot.  One row per document, none dropped.  A null source is the
+    source ''; null and empty texts have no bytes and join the block of the text before them.
     """
     rows = materialize(
         docs.select(
@@ -82,23 +97,17 @@ def mix_sources(docs: DataFrame, shares: dict[str, int] | None = None, block_byt
     offsets = dealt.groupBy("source", "bucket").agg(F.sum("n_bytes").alias("bytes")).select("source", "bucket", F.coalesce(F.expr(before), F.lit(0)).alias("offset"))
     within = "sum(n_bytes) over (partition by source, bucket order by place, doc_id rows between unbounded preceding and current row) - n_bytes"
     placed = dealt.withColumn("within", F.expr(within)).join(offsets, ["source", "bucket"])
-    blocks = placed.withColumn("block", F.floor((F.col("offset") + F.col("within")) / block_bytes))
-
-    names = sorted(shares)
-    period = [{"source": names[s], "turn": i, "parts": shares[names[s]], "at": at} for at, (s, i) in enumerate(fair_period([shares[n] for n in names]))]
-    kind = "array<struct<source: string, turn: int, parts: int, at: int>>"
-    slots = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(period)), kind)))
-    parts = F.create_map(*(F.lit(x) for n in names for x in (n, shares[n]))) if names else F.lit(None).cast("map<string,int>")
-    turned = blocks.withColumn("parts", F.try_element_at(parts, "source")).withColumn("turn", F.col("block") % F.col("parts"))
-    slot = F.floor(F.col("block") / F.col("parts")) * len(period) + F.col("at")
-    return (
-        turned.join(F.broadcast(slots.drop("parts")), ["source", "turn"], "left")
-        .select("doc_id", "source", "n_bytes", "block", slot.alias("slot"))
-        .withColumn("in_mix", F.coalesce(F.col("slot") * block_bytes < sum(sizes.values()), F.lit(False)))
-    )
+    blocks = placed.withColumn("block", F.floor(F.greatest(F.col("offset") + F.col("within") - (F.col("n_bytes") == 0).cast("int"), F.lit(0)) / block_bytes))
+
+    slots = materialize(_schedule(docs.sparkSession, shares, {s: max(1, -(-n // block_bytes)) for s, n in sizes.items()}))
+    return blocks.join(slots, ["source", "block"], "left").select("doc_id", "source", "n_bytes", "block", "slot", F.col("slot").isNotNull().alias("in_mix"))
 
 
 def keep_in_mix(docs: DataFrame, shares: dict[str, int] | None = None, block_bytes: int = 1 << 16) -> DataFrame:
-    """The documents that mix_sources takes into the mix, all columns unchanged.  Rows without a doc_id stay."""
-    surplus = mix_sources(docs.select("doc_id", "text", "source"), shares, block_bytes).where("not in_mix")
-    return docs.join(surplus.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The documents in the order of their slots in mix_sources, all columns unchanged.
+
+    Only documents of sources that given shares leave out are dropped.  Rows without a doc_id come last.
+    """
+    slots = mix_sources(docs.select("doc_id", "text", "source"), shares, block_bytes).groupBy("doc_id").agg(F.min("slot").alias("slot"))
+    placed = docs.select("doc_id", F.struct("*").alias("row")).join(slots, "doc_id", "left")
+    return placed.where("slot is not null or doc_id is null").orderBy(F.asc_nulls_last("slot")).select("row.*")

@@ -82,3 +82,17 @@ def test_mix_keeps_sources_at_their_weights(spark):
     assert kept.columns == docs.columns
     assert 0.8 * len(rows) < kept.count() <= len(rows)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_mix_orders_every_document_of_an_uneven_corpus(spark):
+    rows = [(i, "x" * 50, "big" if i % 10 else f"s{i // 10 % 3}", "y") for i in range(3000)] + [(9000, None, "silent", "y"), (None, None, "big", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slot string")
+    found = mixing.mix_sources(docs, block_bytes=500).collect()
+    assert {r["slot"] for r in found} >= set(range(max(r["slot"] for r in found)))
+    slots = {r["doc_id"]: r["slot"] for r in found}
+    kept = mixing.keep_in_mix(docs, block_bytes=500).collect()
+    assert Counter(map(tuple, kept)) == Counter(rows)
+    order = [slots[r["doc_id"]] for r in kept if r["doc_id"] is not None]
+    assert order == sorted(order)
+    ends = {s: max(r["slot"] for r in found if r["source"] == s) for s in ("big", "s0")}
+    assert ends["s0"] < ends["big"]
