@@ -113,40 +113,47 @@ def certified_cutoffs(stats: DataFrame, labels: DataFrame, max_false_rejection:
     labels holds (doc_id, quality 0/1).  Half of a stratum's good texts propose cutoffs at each strictness
     level, one per measure; the other half tests them.  A level holds if so few of the n held-out good texts
     are rejected that, were the true share above max_false_rejection, this had an exact binomial probability
-    of at most risk / strata (Bonferroni).  Levels are tested from lenient to strict up to the first
-    that fails, which needs no further correction.  So with probability 1 - risk the limit holds in every stratum.
+    of at most risk / groups (Bonferroni).  Levels are tested from lenient to strict up to the first
+    that fails, which needs no further correction.  Strata whose held-out good texts are too few to certify any
+    level, even if none were rejected, form one group that is tuned and tested together; every other stratum is a group
+    of its own.  So with probability 1 - risk the limit holds in every group.
 
-    Returns (stratum, cutoffs: array in the order of MEASURES); strata with too few labels to certify any level are absent.
+    Returns (stratum, cutoffs: array in the order of MEASURES).  Absent are strata without any labelled good text, about
+    which nothing can be certified, and the strata of a group for which no level holds.
     """
-    good = materialize(
+    labelled = materialize(
         stats.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id").select(
             "stratum", *MEASURES, (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("tuning")
         )
     )
+    sizes = labelled.groupBy("stratum").agg(F.count_if(~F.col("tuning")).alias("n"))
+    strata = labelled.agg(F.count_distinct("stratum")).first()[0]
+    enough = _binomial_tail(F.col("n"), F.lit(0), max_false_rejection) <= risk / max(strata, 1)
+    members = materialize(sizes.select("stratum", F.when(enough, F.concat(F.lit("="), "stratum")).otherwise("").alias("group")))
+    good = labelled.join(F.broadcast(members), "stratum")
     below = F.array(*(F.lit(1 - share) for share, _ in LEVELS))
-    quantiles = good.where("tuning").groupBy("stratum").agg(*(F.percentile(m, below).alias(m) for m in MEASURES))
+    quantiles = good.where("tuning").groupBy("group").agg(*(F.percentile(m, below).alias(m) for m in MEASURES))
     slackened = [
         F.array(*(F.col(m)[i] + steps * slack for i, (_, steps) in enumerate(LEVELS))).alias(f"{m}_at") for m, slack in zip(MEASURES, SLACK, strict=True)
     ]
-    proposed = materialize(quantiles.select("stratum", *slackened))
+    proposed = materialize(quantiles.select("group", *slackened))
     rejected = [
         F.count_if(F.greatest(*(F.col(m) > F.col(f"{m}_at")[i] for m in MEASURES))).alias(f"k{i}") for i in range(len(LEVELS))
     ]
-    tested = good.where("not tuning").join(proposed, "stratum").groupBy("stratum").agg(F.count("*").alias("n"), *rejected)
-    strata = good.agg(F.count_distinct("stratum")).first()[0]
+    tested = good.where("not tuning").join(proposed, "group").groupBy("group").agg(F.count("*").alias("n"), *rejected)
+    groups = members.agg(F.count_distinct("group")).first()[0]
     passed = F.lit(True)
     level = F.lit(-1)
     for i in range(len(LEVELS)):
-        passed = passed & (_binomial_tail(F.col("n"), F.col(f"k{i}"), max_false_rejection) <= risk / max(strata, 1))
+        passed = passed & (_binomial_tail(F.col("n"), F.col(f"k{i}"), max_false_rejection) <= risk / max(groups, 1))
         level = F.when(passed, i).otherwise(level)
     cutoffs = F.array(*(F.element_at(f"{m}_at", F.col("level") + 1) for m in MEASURES))
-    return materialize(
-        tested.select("stratum", level.alias("level")).where("level >= 0").join(proposed, "stratum").select("stratum", cutoffs.alias("cutoffs"))
-    )
+    certified = tested.select("group", level.alias("level")).where("level >= 0").join(proposed, "group")
+    return materialize(certified.join(members, "group").select("stratum", cutoffs.alias("cutoffs")))
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, max_false_rejection: float = 0.01, risk: float = 0.05) -> DataFrame:
-    """Judge every document by two fixed rules and by the certified cutoffs of its language.
+    """Judge every document by two fixed rules and by the certified cutoffs of its language, or of the languages with few labels together.
 
     Returns text_statistics' columns, base_failed (under 20 words, or over 30 % of the words repeated) and
     kept.  Where no cutoff can be certified, only the fixed rules reject.
