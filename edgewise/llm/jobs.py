@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import exact_dedup, html_extract, licenses, mixing, packing, pii, quality, simhash, toxicity, warc
+from edgewise.llm import exact_dedup, html_extract, licenses, mixing, packing, pii, quality, quality_model, simhash, toxicity, warc
 from edgewise.plans.lineage import work_folder
 
 
@@ -76,6 +76,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels outside the held-out third."""
+    return quality_model.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 2048 tokens."""
     return packing.pack(packing.tokenised_pieces(_table(spark, folder, "documents"), default_ranks_file()))

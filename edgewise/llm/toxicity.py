@@ -86,9 +86,9 @@ def train(terms: list[np.ndarray], toxic: np.ndarray, rank: int = 4, steps: int
     return FactorizationMachine(float(params[0][0]), slots, params[1], params[2])
 
 
-def held_out(doc_id: Column, folds: int = 5) -> Column:
-    """True for the rows that never serve for learning: crc32 of the id as text is divisible by `folds`."""
-    return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 0, F.lit(False))
+def held_out(doc_id: Column, folds: int = 5, fold: int = 0) -> Column:
+    """True for the rows that never serve for learning: crc32 of the id as text leaves `fold` when divided by `folds`."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, max_training_rows: int = 8000, folds: int = 5) -> DataFrame:
