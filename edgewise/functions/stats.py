@@ -11,6 +11,18 @@ def edge_id(i: Column, j: Column, n_regions: Column) -> Column:
     return (i * n_regions - F.floor(i * (i + 1) / 2) + j - i - 1).cast("int")
 
 
+def edge_regions(edge: Column, n_regions: Column) -> tuple[Column, Column]:
+    """The pair i < j that edge_id numbers.
+
+    i is the largest row whose first edge is at most `edge`, the root of a quadratic equation; doubles hold its terms
+    exactly for any atlas of which a matrix can be stored.
+    """
+    width = (2 * n_regions - 1).cast("double")
+    i = F.floor((width - F.sqrt(width * width - 8 * edge.cast("double"))) / 2).cast("long")
+    first = i * n_regions - F.floor(i * (i + 1) / 2)
+    return i.cast("int"), (edge - first + i + 1).cast("int")
+
+
 def student_t_two_sided(t: Column, df: Column) -> Column:
     """P(|T| >= |t|) for Student t with df degrees of freedom; NULL when t or df is NULL or df <= 0.
 

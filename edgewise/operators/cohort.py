@@ -55,25 +55,40 @@ def matrix_counts(triangles: DataFrame) -> DataFrame:
     return triangles.groupBy("subject", "strategy", "atlas").agg(F.count(F.lit(1)).alias("n_matrices"))
 
 
+def _subjects_of_studies(subjects: DataFrame, specs: DataFrame, whole: list[int], narrowed_by: list[str]) -> DataFrame:
+    """Every subject once for each study that may include it.
+
+    A study of a subset meets only the subjects with the subset's value, by an equality join; the others meet everyone.
+    narrowed_by lists the subset columns that occur.  specs is configuration-sized.
+    """
+    subset = ["subset_column", "subset_value"]
+    ids = F.array(*[F.lit(i) for i in whole]).cast("array<bigint>")
+    everyone = subjects.withColumn("spec_id", F.explode(ids)).join(F.broadcast(specs.drop(*subset)), "spec_id")
+    if not narrowed_by:
+        return everyone
+    values = F.array(*[F.struct(F.lit(c).alias("subset_column"), F.col("row")[c].cast("string").alias("subset_value")) for c in narrowed_by])
+    narrowed = subjects.select("*", F.inline(values)).join(F.broadcast(specs.where("subset_column is not null")), subset)
+    return everyone.unionByName(narrowed.drop(*subset))
+
+
 def exclusion_ledger(
-    subjects: DataFrame, motion: DataFrame, matrices: DataFrame, specs: DataFrame, spec_ids: list[int]
+    subjects: DataFrame, motion: DataFrame, matrices: DataFrame, specs: DataFrame, whole: list[int], narrowed_by: list[str]
 ) -> DataFrame:
-    """(spec_id, subject) rows for every phenotype subject and study, with the first exclusion reason.
+    """(spec_id, subject) rows for every study and every phenotype subject that it may include, with the first exclusion reason.
 
-    subjects: phenotype_subjects; motion: motion_by_subject; matrices: matrix_counts; specs: specs_frame.  Every subject is repeated once per
-    study by exploding the short list of study ids, then joined to the per-strategy motion record and the
-    per-strategy-and-atlas matrix count.  Group and subset values are compared exactly.
+    subjects: phenotype_subjects; motion: motion_by_subject; matrices: matrix_counts; specs: specs_frame, one short row per
+    study; whole: the studies without a subset; narrowed_by: the columns that narrow the others.  A study without a subset has a row for every subject, one with a
+    subset for the subjects in it.  They are joined to the per-strategy motion record and the per-strategy-and-atlas
+    matrix count.  Group and subset values are compared exactly.
     """
-    s = subjects.withColumn("spec_id", F.explode(F.array(*[F.lit(int(x)).cast("bigint") for x in spec_ids])))
-    study = ["strategy", "atlas", "case_group", "control_group", "group_column", "subset_column", "subset_value"]
-    s = s.join(F.broadcast(specs.select("spec_id", *study)), "spec_id")
+    study = ["spec_id", "strategy", "atlas", "case_group", "control_group", "group_column", "subset_column", "subset_value"]
+    s = _subjects_of_studies(subjects, specs.select(*study), whole, narrowed_by)
     s = s.join(motion.select("subject", "strategy", "n_sidecars", "reason", "mean_fd"), ["subject", "strategy"], "left")
     s = s.join(matrices, ["subject", "strategy", "atlas"], "left")
     columns = [f.name for f in subjects.schema["row"].dataType]
     values = F.create_map(*[x for c in columns for x in (F.lit(c), F.col("row")[c].cast("string"))])
     group = F.element_at(values, F.col("group_column"))
-    in_subset = F.col("subset_column").isNull() | (F.element_at(values, F.col("subset_column")) == F.col("subset_value"))
-    in_contrast = F.coalesce(in_subset & ((group == F.col("case_group")) | (group == F.col("control_group"))), F.lit(False))
+    in_contrast = F.coalesce((group == F.col("case_group")) | (group == F.col("control_group")), F.lit(False))
     status = (
         F.when(F.col("n_rows") > 1, F.lit("duplicate_id"))
         .when(F.coalesce(F.col("n_sidecars"), F.lit(0)) == 0, F.lit("no_sidecar"))

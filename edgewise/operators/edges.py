@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.functions.stats import edge_id, edge_regions
 from edgewise.sources.atlas import atlas_rows, atlas_sizes
 
 
@@ -18,21 +19,20 @@ def upper_triangle_edges(atlas_regions: DataFrame) -> DataFrame:
     pairs = sizes.select("atlas", "n_regions", F.explode(F.sequence(F.lit(0), last)).alias("i"))
     pairs = pairs.select("atlas", "n_regions", "i", F.explode(F.sequence(F.col("i") + 1, F.greatest(F.col("n_regions") - 1, F.col("i") + 1))).alias("j"))
     r, i, j = F.col("n_regions"), F.col("i"), F.col("j")
-    eid = (i * r - F.floor(i * (i + 1) / 2) + j - i - 1).cast("int")
-    return pairs.select("atlas", eid.alias("edge_id"), i.cast("int").alias("i"), j.cast("int").alias("j"))
+    return pairs.select("atlas", edge_id(i, j, r).alias("edge_id"), i.cast("int").alias("i"), j.cast("int").alias("j"))
+
+
+def with_labels(df: DataFrame, atlas_regions: DataFrame) -> DataFrame:
+    """Add label_i and label_j, exactly as written, to rows with atlas, i and j.  The labels, one row per region, are broadcast."""
+    labels = atlas_rows(atlas_regions)
+    for end in ("i", "j"):
+        df = df.join(F.broadcast(labels.select("atlas", F.col("roi").alias(end), F.col("label").alias(f"label_{end}"))), ["atlas", end])
+    return df
 
 
 def label_edges(atlas_regions: DataFrame) -> DataFrame:
     """(atlas, edge_id, i, j, label_i, label_j) with labels exactly as written."""
-    labels = atlas_rows(atlas_regions)
-    li = labels.select("atlas", F.col("roi").alias("i"), F.col("label").alias("label_i"))
-    lj = labels.select("atlas", F.col("roi").alias("j"), F.col("label").alias("label_j"))
-    return (
-        upper_triangle_edges(atlas_regions)
-        .join(F.broadcast(li), ["atlas", "i"])
-        .join(F.broadcast(lj), ["atlas", "j"])
-        .select("atlas", "edge_id", "i", "j", "label_i", "label_j")
-    )
+    return with_labels(upper_triangle_edges(atlas_regions), atlas_regions).select("atlas", "edge_id", "i", "j", "label_i", "label_j")
 
 
 def average_runs(triangles: DataFrame, block_cells: int = 1024) -> DataFrame:
@@ -55,6 +55,11 @@ def average_runs(triangles: DataFrame, block_cells: int = 1024) -> DataFrame:
 
 
 def with_pairs(df: DataFrame, atlas_regions: DataFrame, labels: bool = False) -> DataFrame:
-    """Add i and j (and labels) to rows keyed by (atlas, edge_id); the atlas pair table is fixed-size."""
-    pairs = label_edges(atlas_regions) if labels else upper_triangle_edges(atlas_regions)
-    return df.join(F.broadcast(pairs), ["atlas", "edge_id"])
+    """Add i and j (and labels) to rows keyed by (atlas, edge_id).
+
+    The pair is computed from the edge's number, so only one row per atlas (and one per region for labels) is broadcast.
+    """
+    sized = df.join(F.broadcast(atlas_sizes(atlas_regions)), "atlas")
+    i, j = edge_regions(F.col("edge_id"), F.col("n_regions"))
+    paired = sized.withColumn("i", i).withColumn("j", j).drop("n_regions")
+    return with_labels(paired, atlas_regions) if labels else paired

@@ -77,10 +77,10 @@ def region_coverage(inputs: StudyInputs) -> DataFrame:
 
 def run_pairing_audit(inputs: StudyInputs) -> DataFrame:
     """Per run entity tuple: the sidecar's parse status and the matrix's validity, either side NULL if absent."""
-    side = parsed_sidecars(inputs.sidecar_files).groupBy(*RUN_KEYS).agg(
+    side = parsed_sidecars(inputs.sidecar_files, catalogued=True).groupBy(*RUN_KEYS).agg(
         F.max_by("status", "modified_at").alias("sidecar_status")
     )
-    mat = parsed_matrices(inputs.matrix_files, inputs.atlas_regions).groupBy(*RUN_KEYS).agg(
+    mat = parsed_matrices(inputs.matrix_files, inputs.atlas_regions, catalogued=True).groupBy(*RUN_KEYS).agg(
         F.max_by("valid", "modified_at").alias("matrix_valid")
     )
     return side.join(mat, RUN_KEYS, "full_outer").select(*RUN_KEYS, "sidecar_status", "matrix_valid")
@@ -116,7 +116,7 @@ def validate_analysis_specs(sweep: Sweep) -> DataFrame:
     spark = sweep.spark
     known_atlases = {r["atlas"] for r in atlas_sizes(sweep.inputs.atlas_regions).collect()}
     pairs = sorted({(s.strategy, s.atlas) for s in sweep.specs})
-    files = current_run_matrices(sweep.inputs.matrix_files, pairs).groupBy("strategy", "atlas").agg(
+    files = current_run_matrices(sweep.inputs.matrix_files, pairs, catalogued=False).groupBy("strategy", "atlas").agg(
         F.count(F.lit(1)).alias("n_matrix_files")
     )
     counts = sweep.group_counts

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from edgewise.operators.cohort import exclusion_ledger, matrix_counts, phenotype_subjects
 from edgewise.operators.design import Term, build_terms, is_column_name, solve_design
-from edgewise.operators.edges import average_runs, label_edges
+from edgewise.operators.edges import average_runs, with_pairs
 from edgewise.operators.fdr import fdr_bh_distributed
 from edgewise.operators.motion import FD_MAX_LIMIT, FD_MEAN_LIMIT, motion_by_subject
 from edgewise.operators.ols import edge_inference, edge_sums
@@ -124,7 +124,8 @@ class Sweep:
         """(spec_id, subject) exclusion status of every phenotype subject for every study."""
         df = exclusion_ledger(
             self.subjects, self.motion, matrix_counts(self.triangles), self.specs_df,
-            [s.spec_id for s in self.specs],
+            [s.spec_id for s in self.specs if not s.subset],
+            sorted({s.subset[0] for s in self.specs if s.subset} & set(self.phenotype.columns)),
         )
         return materialize(df)
 
@@ -528,7 +529,7 @@ class Sweep:
             return self.empty_results()
         with_q = fdr_bh_distributed(self.edge_stats, ["spec_id"])
         specs = F.broadcast(self.specs_df.select("spec_id", "strategy", "atlas"))
-        labelled = with_q.join(specs, "spec_id").join(F.broadcast(label_edges(self.inputs.atlas_regions)), ["atlas", "edge_id"])
+        labelled = with_pairs(with_q.join(specs, "spec_id"), self.inputs.atlas_regions, labels=True)
         return labelled.select(
             "spec_id", "strategy", "atlas", "edge_id", "i", "j", "label_i", "label_j", "n", "df",
             "betas", "se", "t", "pvals", "qval", "n_controls", "control_sd", "stand_betas",

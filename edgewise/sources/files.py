@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.functions.naming import MATRIX_SUFFIX, SIDECAR_SUFFIX, run_file_entities
+from edgewise.functions.naming import MATRIX_SUFFIX, SIDECAR_SUFFIX, run_file_entities, study_file_entities
 
 
 def current_versions(files: DataFrame) -> DataFrame:
@@ -28,30 +28,12 @@ def current_versions(files: DataFrame) -> DataFrame:
     )
 
 
-def current_file_versions(sidecar_files: DataFrame, matrix_files: DataFrame) -> DataFrame:
-    """Current version of every listed path of both tables, run files or not, tagged by source table."""
-    both = (
-        sidecar_files.select("path", "modified_at", "length", "content").withColumn("source", F.lit("sidecar_files"))
-        .unionByName(
-            matrix_files.select("path", "modified_at", "length", "content").withColumn("source", F.lit("matrix_files"))
-        )
-    )
-    agg = both.groupBy("path", "source").agg(
-        F.max_by(F.struct("length", "content"), "modified_at").alias("v"),
-        F.max("modified_at").alias("modified_at"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.size(F.collect_set("modified_at")).cast("bigint").alias("n_versions"),
-    )
-    return agg.select(
-        "path", "source", "modified_at", F.col("v.length").alias("length"), F.col("v.content").alias("content"),
-        "n_rows", "n_versions",
-    )
-
-
-def _with_entities(df: DataFrame, suffix: str, kind: str) -> DataFrame:
-    e = run_file_entities("path")
+def _with_entities(df: DataFrame, suffix: str, kind: str, catalogued: bool = True) -> DataFrame:
+    """Files of one kind with the entities of their names: those of the run-file catalogue, or all that studies read."""
+    e = run_file_entities("path") if catalogued else study_file_entities("path", suffix)
+    named = e["suffix"] == F.lit(suffix) if catalogued else e["subject"] != F.lit("")
     return (
-        df.where(e["suffix"] == F.lit(suffix))
+        df.where(named)
         .withColumn("kind", F.lit(kind))
         .withColumn("subject", e["subject"])
         .withColumn("session", e["session"])
@@ -71,12 +53,15 @@ def _keep(df: DataFrame, strategies=None, pairs=None) -> DataFrame:
     return df
 
 
-def run_files(files: DataFrame, suffix: str, strategies=None, pairs=None) -> DataFrame:
-    """Listed versions of run files of one kind, with the entities of their names; every other file is left out."""
-    return _keep(_with_entities(files, suffix, "run"), strategies, pairs)
+def run_files(files: DataFrame, suffix: str, strategies=None, pairs=None, catalogued: bool = False) -> DataFrame:
+    """Listed versions of run files of one kind, with the entities of their names; every other file is left out.
+
+    With `catalogued`, only names with the catalogue's full list of parts count.
+    """
+    return _keep(_with_entities(files, suffix, "run", catalogued), strategies, pairs)
 
 
-def latest_parsed(parsed: DataFrame, suffix: str, columns: list[str]) -> DataFrame:
+def latest_parsed(parsed: DataFrame, suffix: str, columns: list[str], catalogued: bool = False) -> DataFrame:
     """The given columns of each path's latest version, with modified_at and the entities of the name.
 
     Files are parsed before this shuffle, so what travels is the parsed columns and never a file's text.
@@ -84,7 +69,7 @@ def latest_parsed(parsed: DataFrame, suffix: str, columns: list[str]) -> DataFra
     latest = parsed.groupBy("path").agg(
         *(F.max_by(c, "modified_at").alias(c) for c in columns), F.max("modified_at").alias("modified_at")
     )
-    return _with_entities(latest, suffix, "run").drop("kind")
+    return _with_entities(latest, suffix, "run", catalogued).drop("kind")
 
 
 def current_run_sidecars(sidecar_files: DataFrame, strategies=None) -> DataFrame:
@@ -98,12 +83,12 @@ def current_run_sidecars(sidecar_files: DataFrame, strategies=None) -> DataFrame
     return _with_entities(current_versions(named), SIDECAR_SUFFIX, "sidecar")
 
 
-def current_run_matrices(matrix_files: DataFrame, pairs=None) -> DataFrame:
+def current_run_matrices(matrix_files: DataFrame, pairs=None, catalogued: bool = True) -> DataFrame:
     """Current versions of run correlation matrices, with entities and content, optionally only those
     of some (strategy, atlas) pairs (filtered before the version shuffle)."""
-    named = _keep(_with_entities(matrix_files, MATRIX_SUFFIX, "matrix"), pairs=pairs)
+    named = _keep(_with_entities(matrix_files, MATRIX_SUFFIX, "matrix", catalogued), pairs=pairs)
     named = named.select("path", "modified_at", "length", "content")
-    return _with_entities(current_versions(named), MATRIX_SUFFIX, "matrix")
+    return _with_entities(current_versions(named), MATRIX_SUFFIX, "matrix", catalogued)
 
 
 CATALOGUE_COLUMNS = (

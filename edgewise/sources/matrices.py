@@ -13,7 +13,9 @@ from edgewise.sources.files import latest_parsed, run_files
 MATRIX_REASONS = ("atlas", "shape", "token")
 
 
-def parsed_matrices(matrix_files: DataFrame, atlas_regions: DataFrame, pairs=None, values: Column | None = None) -> DataFrame:
+def parsed_matrices(
+    matrix_files: DataFrame, atlas_regions: DataFrame, pairs=None, values: Column | None = None, catalogued: bool = False
+) -> DataFrame:
     """Current run correlation matrices, parsed and checked against their atlas.
 
     Lines: the text split at LF with a CR just before an LF removed and one empty piece after a final
@@ -22,12 +24,13 @@ def parsed_matrices(matrix_files: DataFrame, atlas_regions: DataFrame, pairs=Non
     decimal number or nan; valid when there is no reason.  `values` is an optional column over rows (the
     fields by line) and n_regions, kept for valid matrices.  The atlas table is fixed-size, so its
     R-per-atlas lookup is broadcast.  Every listed version is parsed where it is read; only the parsed
-    columns are shuffled to find each path's latest version.
+    columns are shuffled to find each path's latest version.  With `catalogued`, only names with the catalogue's full
+    list of parts count.
     """
     sizes = F.broadcast(atlas_sizes(atlas_regions))
     pieces = F.split(F.regexp_replace("content", "\r\n", "\n"), "\n", -1)
     lines = F.when(F.endswith("content", F.lit("\n")), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    df = run_files(matrix_files, MATRIX_SUFFIX, pairs=pairs).join(sizes, "atlas", "left").withColumn("lines", lines)
+    df = run_files(matrix_files, MATRIX_SUFFIX, pairs=pairs, catalogued=catalogued).join(sizes, "atlas", "left").withColumn("lines", lines)
     rows = F.transform("lines", lambda line: F.split(line, "\t", -1))
     df = df.withColumn("rows", rows).withColumn("n_lines", F.size("lines").cast("int"))
     r = F.col("n_regions")
@@ -38,20 +41,20 @@ def parsed_matrices(matrix_files: DataFrame, atlas_regions: DataFrame, pairs=Non
     if values is not None:
         df = df.withColumn("values", F.when(F.col("code").isNull(), values))
         kept.append("values")
-    latest = latest_parsed(df.select("path", "modified_at", *kept), MATRIX_SUFFIX, kept)
+    latest = latest_parsed(df.select("path", "modified_at", *kept), MATRIX_SUFFIX, kept, catalogued)
     reason = F.get(F.array(*map(F.lit, MATRIX_REASONS)), F.col("code") - 1)
     return latest.withColumn("reason", reason).withColumn("valid", F.col("code").isNull()).drop("code")
 
 
 def validate_matrix_files(matrix_files: DataFrame, atlas_regions: DataFrame) -> DataFrame:
     """One row per current run matrix: path, atlas, n_lines, valid, reason."""
-    return parsed_matrices(matrix_files, atlas_regions).select("path", "atlas", "n_lines", "valid", "reason")
+    return parsed_matrices(matrix_files, atlas_regions, catalogued=True).select("path", "atlas", "n_lines", "valid", "reason")
 
 
 def scan_matrices(matrix_files: DataFrame, atlas_regions: DataFrame) -> DataFrame:
     """Every cell (diagonal and lower triangle included) of every valid current run matrix."""
     cells = F.transform("rows", lambda fields: F.transform(fields, matrix_value))
-    valid = parsed_matrices(matrix_files, atlas_regions, values=cells).where("valid")
+    valid = parsed_matrices(matrix_files, atlas_regions, values=cells, catalogued=True).where("valid")
     keys = ["path", "subject", "strategy", "atlas", "run"]
     lines = valid.select(*keys, F.posexplode("values").alias("i", "line"))
     return lines.select(*keys, "i", F.posexplode("line").alias("j", "value"))

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from edgewise.functions.naming import SIDECAR_SUFFIX
 from edgewise.sources.files import latest_parsed, run_files
 
-_MOTION = T.StructType([T.StructField("FDMean", T.DoubleType()), T.StructField("FDMax", T.DoubleType())])
-_OBJECT = T.MapType(T.StringType(), T.StringType())
+# Values keep their JSON types, and only an object's own keys count.
+_OBJECTS = "array<map<string, variant>>"
 _STRICT = {"allowSingleQuotes": "false"}
 
 SIDECAR_STATUSES = ("ok", "unparseable", "empty", "missing_key", "not_finite")
@@ -28,33 +27,34 @@ def sidecar_motion(content: Column) -> Column:
     either is NaN or infinite, else 'ok'.  The two values are kept only when they are finite numbers.
     """
     # Within brackets, text after the object and a second object make the whole invalid or a longer list.
-    listed = F.from_json(F.concat(F.lit("["), content, F.lit("]")), T.ArrayType(_OBJECT), _STRICT)
+    listed = F.from_json(F.concat(F.lit("["), content, F.lit("]")), _OBJECTS, _STRICT)
     obj = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
-    typed = F.from_json(content, _MOTION, _STRICT)
-    quoted = content.rlike(r'"FD(?:Mean|Max)"\s*:\s*"')
-    fd_mean, fd_max = typed["FDMean"], typed["FDMax"]
-    has_keys = F.map_contains_key(obj, F.lit("FDMean")) & F.map_contains_key(obj, F.lit("FDMax"))
+
+    def number(key: str) -> Column:
+        value = F.element_at(obj, F.lit(key))
+        return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "double"))
+
+    fd_mean, fd_max = number("FDMean"), number("FDMax")
     status = (
         F.when(obj.isNull(), F.lit("unparseable"))
         .when(F.size(obj) == 0, F.lit("empty"))
-        .when(~has_keys | quoted | fd_mean.isNull() | fd_max.isNull(), F.lit("missing_key"))
+        .when(fd_mean.isNull() | fd_max.isNull(), F.lit("missing_key"))
         .when(~(_finite(fd_mean) & _finite(fd_max)), F.lit("not_finite"))
         .otherwise(F.lit("ok"))
     )
-    readable = obj.isNotNull() & ~quoted
-    keep_mean = F.when(readable & fd_mean.isNotNull() & _finite(fd_mean), fd_mean)
-    keep_max = F.when(readable & fd_max.isNotNull() & _finite(fd_max), fd_max)
-    return F.struct(keep_mean.alias("fd_mean"), keep_max.alias("fd_max"), status.alias("status"))
+    return F.struct(
+        F.when(_finite(fd_mean), fd_mean).alias("fd_mean"), F.when(_finite(fd_max), fd_max).alias("fd_max"), status.alias("status")
+    )
 
 
-def parsed_sidecars(sidecar_files: DataFrame, strategies=None) -> DataFrame:
+def parsed_sidecars(sidecar_files: DataFrame, strategies=None, catalogued: bool = False) -> DataFrame:
     """Every current run sidecar (optionally of some strategies only) with entities, modified_at and its
-    parsed motion record."""
-    listed = run_files(sidecar_files, SIDECAR_SUFFIX, strategies)
+    parsed motion record.  With `catalogued`, only names with the catalogue's full list of parts count."""
+    listed = run_files(sidecar_files, SIDECAR_SUFFIX, strategies, catalogued=catalogued)
     parsed = listed.select("path", "modified_at", sidecar_motion(F.col("content")).alias("m"))
     names = F.array(*map(F.lit, SIDECAR_STATUSES))
     small = parsed.select("path", "modified_at", "m.fd_mean", "m.fd_max", F.array_position(names, F.col("m.status")).alias("code"))
-    return latest_parsed(small, SIDECAR_SUFFIX, ["fd_mean", "fd_max", "code"]).select(
+    return latest_parsed(small, SIDECAR_SUFFIX, ["fd_mean", "fd_max", "code"], catalogued).select(
         "path", "subject", "session", "task", "run", "strategy", "atlas", "modified_at", "fd_mean", "fd_max",
         F.element_at(names, F.col("code").cast("int")).alias("status"),
     )
@@ -62,6 +62,6 @@ def parsed_sidecars(sidecar_files: DataFrame, strategies=None) -> DataFrame:
 
 def scan_qc_sidecars(sidecar_files: DataFrame) -> DataFrame:
     """One row per current run sidecar: entities, fd_mean, fd_max and the parse status."""
-    return parsed_sidecars(sidecar_files).select(
+    return parsed_sidecars(sidecar_files, catalogued=True).select(
         "path", "subject", "strategy", "atlas", "session", "run", "fd_mean", "fd_max", "status"
     )

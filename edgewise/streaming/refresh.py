@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.functions.naming import MATRIX_SUFFIX, SIDECAR_SUFFIX, run_file_entities
+from edgewise.functions.naming import MATRIX_SUFFIX, SIDECAR_SUFFIX, study_file_entities
 from edgewise.plans.inputs import StudyInputs
 from edgewise.plans.specs import StudySpec
 from edgewise.plans.study import SWEEP_COLUMNS
@@ -27,15 +27,17 @@ REFRESH_SCHEMA = "source string, path string, modified_at timestamp, length bigi
 LISTING = ("path", "modified_at", "length", "content")
 
 
+def _study_files(files: DataFrame, suffix: str) -> DataFrame:
+    """Files of one kind that studies read, with strategy and atlas."""
+    e = study_file_entities("path", suffix)
+    return files.where(e["subject"] != F.lit("")).withColumn("strategy", e["strategy"]).withColumn("atlas", e["atlas"])
+
+
 def affected_specs(batch: DataFrame, specs: list[StudySpec]) -> list[StudySpec]:
     """Studies whose inputs a batch of run files touches."""
-    e = run_file_entities("path")
-    keys = batch.select(
-        "source", e["strategy"].alias("strategy"), e["atlas"].alias("atlas"), e["suffix"].alias("suffix")
-    ).where(
-        ((F.col("source") == "sidecar_files") & (F.col("suffix") == SIDECAR_SUFFIX))
-        | ((F.col("source") == "matrix_files") & (F.col("suffix") == MATRIX_SUFFIX))
-    ).distinct().collect()
+    keys = _study_files(batch.where("source = 'sidecar_files'"), SIDECAR_SUFFIX).withColumn("atlas", F.lit(None).cast("string")).unionByName(
+        _study_files(batch.where("source = 'matrix_files'"), MATRIX_SUFFIX)
+    ).select("source", "strategy", "atlas").distinct().collect()
     side = {r["strategy"] for r in keys if r["source"] == "sidecar_files"}
     mats = {(r["strategy"], r["atlas"]) for r in keys if r["source"] == "matrix_files"}
     return [s for s in specs if s.strategy in side or (s.strategy, s.atlas) in mats]
@@ -82,13 +84,8 @@ def merge_refresh_batch(
 
 def latest_file_times(inputs: StudyInputs, specs: list[StudySpec]) -> dict[int, datetime]:
     """Per study, the newest modified_at among the current run files it reads."""
-    e = run_file_entities("path")
-    side = inputs.sidecar_files.where(e["suffix"] == SIDECAR_SUFFIX).groupBy(e["strategy"].alias("strategy")).agg(
-        F.max("modified_at").alias("t")
-    ).collect()
-    mats = inputs.matrix_files.where(e["suffix"] == MATRIX_SUFFIX).groupBy(
-        e["strategy"].alias("strategy"), e["atlas"].alias("atlas")
-    ).agg(F.max("modified_at").alias("t")).collect()
+    side = _study_files(inputs.sidecar_files, SIDECAR_SUFFIX).groupBy("strategy").agg(F.max("modified_at").alias("t")).collect()
+    mats = _study_files(inputs.matrix_files, MATRIX_SUFFIX).groupBy("strategy", "atlas").agg(F.max("modified_at").alias("t")).collect()
     st = {r["strategy"]: r["t"] for r in side}
     mt = {(r["strategy"], r["atlas"]): r["t"] for r in mats}
     out = {}

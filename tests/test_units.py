@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgewise.functions.naming import subject_label
-from edgewise.functions.stats import student_t_two_sided
+from edgewise.functions.stats import edge_regions, student_t_two_sided
 from edgewise.operators.edges import average_runs, upper_triangle_edges
 from edgewise.operators.fdr import fdr_bh, fdr_bh_bucketed, fdr_bh_distributed
 from edgewise.operators.matrices import symmetrize
@@ -220,3 +220,43 @@ def test_strict_parsers(spark):
 def test_one_region_atlas_has_no_edges(spark):
     atlas = spark.createDataFrame([("one", 0, "c", "L", None), ("two", 0, "c", "A", None), ("two", 1, "c", "B", None)], "atlas string, roi int, code string, label string, network string")
     assert [tuple(r) for r in upper_triangle_edges(atlas).collect()] == [("two", 0, 0, 1)]
+
+
+def test_study_files_are_found_whatever_other_parts_their_names_have(spark):
+    names = {
+        "sub-1_task-rest_feature-Base_atlas-toy4_timeseries.json": ("sub-1", "Base", "toy4", None, None),
+        "sub-1_ses-2_task-rest_space-std_feature-Base_atlas-toy4_timeseries.json": ("sub-1", "Base", "toy4", "ses-2", None),
+        "sub-10_run-3_feature-BaseGSR_desc-x_timeseries.json": ("sub-10", "BaseGSR", None, None, 3),
+        "sub-1_feature-Base_timeseries.json": None,
+        "sub-1_task-rest_desc-confounds_regressors.json": None,
+        "sub-1_task-rest_feature-Base_atlas-toy4_timeseries.json.bak": None,
+    }
+    rows = [(f"/d/{name}", fakes.T0, 2, '{"FDMean": 0.1, "FDMax": 1}') for name in names]
+    found = {r.path.split("/")[-1]: (r.subject, r.strategy, r.atlas, r.session, r.run) for r in parsed_sidecars(listing(spark, rows)).collect()}
+    assert found == {name: parts for name, parts in names.items() if parts}
+    assert parsed_sidecars(listing(spark, rows), strategies=["Base"]).count() == 2
+    assert parsed_sidecars(listing(spark, rows), catalogued=True).count() == 0
+
+
+def test_sidecar_keys_count_at_the_top_level_with_their_types(spark):
+    contents = {
+        "1": ('{"FDMean": 0.1, "FDMax": 0.5, "Old": {"FDMean": "n/a"}}', "ok"),
+        "2": ('{"FDMean": "0.1", "FDMax": 0.5}', "missing_key"),
+        "3": ('{"FDMean": "NaN", "FDMax": 0.5}', "missing_key"),
+        "4": ('{"Old": {"FDMean": 0.1, "FDMax": 0.5}}', "missing_key"),
+        "5": ('{"FDMean": NaN, "FDMax": 0.5, "Note": "\\"FDMax\\": \\"x\\""}', "not_finite"),
+        "6": ('{"FDMean": true, "FDMax": 1}', "missing_key"),
+        "7": ('{"FDMean": 1e-3, "FDMax": 2}', "ok"),
+    }
+    rows = [(fakes.run_path(f"sub-{k}", "Base", "toy4", 1, "sidecar"), fakes.T0, len(c), c) for k, (c, _) in contents.items()]
+    assert {r.subject: r.status for r in parsed_sidecars(listing(spark, rows)).collect()} == {f"sub-{k}": s for k, (_, s) in contents.items()}
+
+
+def test_edge_numbers_give_their_pair_in_large_atlases(spark):
+    for r in (2, 3, 5000, 40_000):
+        edges = spark.range(r - 1).select(
+            F.col("id").alias("i"), F.explode(F.array((F.col("id") + 1), F.lit(r - 1))).alias("j"), F.lit(r).cast("long").alias("r")
+        )
+        number = F.col("i") * F.col("r") - (F.col("i") * (F.col("i") + 1) / 2).cast("long") + F.col("j") - F.col("i") - 1
+        i, j = edge_regions(number, F.col("r"))
+        assert edges.where((i != F.col("i")) | (j != F.col("j"))).count() == 0
