@@ -23,26 +23,31 @@ def edge_regions(edge: Column, n_regions: Column) -> tuple[Column, Column]:
     return i.cast("int"), (edge - first + i + 1).cast("int")
 
 
+def _regularized_beta(x: Column, a: Column, b: Column) -> Column:
+    """Regularised incomplete beta, by the commons-math class that ships with Spark, so no Python worker is involved.
+
+    The call throws on NULL input; callers pass safe values and mask the result.
+    """
+    return F.call_function("java_method", F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"), x, a, b).cast("double")
+
+
 def student_t_two_sided(t: Column, df: Column) -> Column:
     """P(|T| >= |t|) for Student t with df degrees of freedom; NULL when t or df is NULL or df <= 0.
 
-    Uses the regularised incomplete beta I_x(df/2, 1/2) with x = df / (df + t^2), evaluated by the
-    commons-math class that ships with Spark, so no Python worker is involved.  The call throws on
-    NULL input, so its arguments are made safe and the result masked afterwards.
+    This is the regularised incomplete beta I_x(df/2, 1/2) with x = df / (df + t^2).
     """
     ok = t.isNotNull() & df.isNotNull() & (df > 0)
     dfd = F.when(ok, df.cast("double")).otherwise(F.lit(1.0))
     td = F.when(ok, t.cast("double")).otherwise(F.lit(0.0))
-    x = dfd / (dfd + td * td)
-    p = F.call_function(
-        "java_method",
-        F.lit("org.apache.commons.math3.special.Beta"),
-        F.lit("regularizedBeta"),
-        x,
-        dfd / F.lit(2.0),
-        F.lit(0.5),
-    ).cast("double")
-    return F.when(ok, p)
+    return F.when(ok, _regularized_beta(dfd / (dfd + td * td), dfd / F.lit(2.0), F.lit(0.5)))
+
+
+def f_upper_tail(f: Column, df_num: Column, df_den: Column) -> Column:
+    """P(F >= f) for the F distribution; NULL when f is NULL or either df is not positive."""
+    ok = F.coalesce(f.isNotNull() & (df_num > 0) & (df_den > 0), F.lit(False))
+    num, den = (F.when(ok, d.cast("double")).otherwise(F.lit(1.0)) for d in (df_num, df_den))
+    value = F.when(ok, f).otherwise(F.lit(0.0))
+    return F.when(ok, _regularized_beta(den / (den + num * value), den / F.lit(2.0), num / F.lit(2.0)))
 
 
 def normal_two_sided(z: Column) -> Column:

@@ -16,7 +16,7 @@ from edgewise.operators import edges as edge_ops
 from edgewise.operators import motion as motion_ops
 from edgewise.operators.fdr import fdr_bh_bucketed
 from edgewise.operators.matrices import result_matrices, summarize_results, symmetrize
-from edgewise.plans import motion_benchmark, permutation, power, reports, signatures, site_meta
+from edgewise.plans import motion_benchmark, nested, networks, permutation, power, reports, signatures, site_meta, within_subjects
 from edgewise.plans.inputs import read_inputs
 from edgewise.plans.lineage import materialize, work_folder
 from edgewise.plans.specs import StudySpec, load_specs
@@ -459,3 +459,23 @@ def signature_scores(spark: SparkSession, folder: str) -> DataFrame:
 def motion_connectivity_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Head motion left in connectivity, per denoising strategy and atlas."""
     return motion_benchmark.motion_connectivity_benchmark(read_inputs(spark, folder))
+
+
+def interaction_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Per study, moderator and edge: whether the case-control difference depends on the moderator."""
+    return nested.interaction_sweep(_sweep(spark, folder))
+
+
+def network_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Every study on the mean connectivity within and between brain networks."""
+    return networks.network_sweep(_sweep(spark, folder))
+
+
+def run_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a subject's runs agree, per strategy, atlas and edge."""
+    return within_subjects.run_reliability(read_inputs(spark, folder))
+
+
+def task_contrast_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges that differ between the tasks movie and rest in the same people."""
+    return within_subjects.task_contrast(read_inputs(spark, folder))

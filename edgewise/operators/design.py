@@ -27,8 +27,9 @@ def is_column_name(text: str) -> bool:
 
 @dataclass(frozen=True)
 class Term:
-    """One design column.  kind: intercept, numeric, level, case.  source: the phenotype column or
-    expression it is computed from; level: the category a level term indicates."""
+    """One design column.  kind: intercept, numeric, level, product, case.  source: the phenotype column or
+    expression it is computed from; level: the category a level term indicates, or the combination of categories for
+    which a product term holds the product of its numbers."""
 
     name: str
     kind: str
@@ -50,12 +51,15 @@ class DesignFit:
     basis: np.ndarray
 
 
-def build_terms(numeric: list[str], levels: dict[str, list[str]], categorical: list[str]) -> list[Term]:
+def build_terms(
+    numeric: list[str], levels: dict[str, list[str]], categorical: list[str], products: list[str] | tuple[str, ...] = ()
+) -> list[Term]:
     """Terms in model order; a term named twice appears once.
 
     numeric: age, mean_fd, then extra numeric covariates (names or expressions).  categorical: gender,
     then extra categorical covariates; each contributes one term '<column>=<level>' per level except the
-    first in code-point order.  Levels come from the cohort subjects only.
+    first in code-point order.  products have one term per combination of categories that occurs, the first included; what
+    they share with other terms lowers the rank, not the fit.  Levels come from the cohort subjects only.
     """
     terms: list[Term] = [Term("intercept", "intercept")]
     seen = {"intercept", "is_case"}
@@ -69,6 +73,8 @@ def build_terms(numeric: list[str], levels: dict[str, list[str]], categorical: l
             if name not in seen:
                 seen.add(name)
                 terms.append(Term(name, "level", col, lv))
+    for src in dict.fromkeys(products):
+        terms += [Term(f"{src}={lv}" if lv else src, "product", src, lv) for lv in sorted(levels.get(src, []))]
     terms.append(Term("is_case", "case"))
     return terms
 
@@ -97,3 +103,27 @@ def solve_design(gram: np.ndarray, n: int, case_index: int, tol: float = RANK_TO
         n=n, rank=rank, df=n - rank, estimable=rank_others < rank,
         g_cc=float(g[case_index, case_index]), contrast_row=g[case_index, :].copy(), basis=basis,
     )
+
+
+def nested_basis(gram: np.ndarray, base: list[int], extra: list[int], tol: float = RANK_TOLERANCE) -> tuple[np.ndarray, np.ndarray]:
+    """Maps from the terms to orthonormal columns: one for the space of the base terms, one for what the extra terms add to it.
+
+    gram is that of the scaled design.  Each map has a row per term of gram; the second has as many columns as the extra
+    terms raise the rank, and its columns are orthogonal to the first's.  A fit's sum of squares falls by the squared
+    products of the second with y when the extra terms join the model.
+    """
+    top = float(gram.diagonal().max()) if gram.size else 0.0
+    first, second = np.zeros((len(gram), 0)), np.zeros((len(gram), 0))
+    if top > 0 and base:
+        lam, vec = np.linalg.eigh(gram[np.ix_(base, base)])
+        keep = lam > tol * lam.max()
+        first = np.zeros((len(gram), int(keep.sum())))
+        first[base] = vec[:, keep] / np.sqrt(lam[keep])
+    if top > 0 and extra:
+        shared = first.T @ gram[:, extra]
+        lam, vec = np.linalg.eigh(gram[np.ix_(extra, extra)] - shared.T @ shared)
+        keep = lam > tol * top
+        turned = vec[:, keep] / np.sqrt(lam[keep])
+        second = -first @ (shared @ turned)
+        second[extra] += turned
+    return first, second

@@ -35,23 +35,33 @@ def label_edges(atlas_regions: DataFrame) -> DataFrame:
     return with_labels(upper_triangle_edges(atlas_regions), atlas_regions).select("atlas", "edge_id", "i", "j", "label_i", "label_j")
 
 
+RUN_KEYS = ["subject", "strategy", "atlas"]
+
+
+def run_cells(triangles: DataFrame, *columns: str, block_cells: int = 1024) -> DataFrame:
+    """(subject, strategy, atlas, first, edge_id, value) and the given columns for every cell of the packed run matrices.
+
+    Packed triangles are cut into blocks of block_cells cells, and the blocks are shuffled by subject, strategy, atlas and block.
+    Cells are unpacked only after that, so single values never travel, and a subject with very many runs
+    spreads by block.  A later aggregation by these keys and `first` needs no other shuffle.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("values") - 1, F.lit(0)), F.lit(block_cells))
+    blocks = F.transform(starts, lambda at: F.struct(at.alias("first"), F.slice("values", at + 1, F.lit(block_cells)).alias("part")))
+    dealt = triangles.select(*RUN_KEYS, *columns, F.inline(blocks)).repartition(*RUN_KEYS, "first")
+    cells = dealt.select(*RUN_KEYS, *columns, "first", F.posexplode("part").alias("k", "cell"))
+    return cells.select(*RUN_KEYS, *columns, "first", (F.col("first") + F.col("k")).alias("edge_id"), F.col("cell").cast("double").alias("value"))
+
+
 def average_runs(triangles: DataFrame, block_cells: int = 1024) -> DataFrame:
     """(subject, strategy, atlas, edge_id, y, n_values): cell-wise mean over a subject's valid run matrices.
 
     Sessions and tasks are pooled, each file counts once, values are averaged as written and NULL cells
-    are skipped (y is NULL when every run misses the cell).  Packed triangles are cut into blocks of
-    block_cells cells, and the blocks are shuffled by subject, strategy, atlas and block.  Cells are unpacked
-    only after that, so single values never travel, and a subject with very many runs spreads by block.
+    are skipped (y is NULL when every run misses the cell).
     """
-    keys = ["subject", "strategy", "atlas"]
-    starts = F.sequence(F.lit(0), F.greatest(F.size("values") - 1, F.lit(0)), F.lit(block_cells))
-    blocks = F.transform(starts, lambda at: F.struct(at.alias("first"), F.slice("values", at + 1, F.lit(block_cells)).alias("part")))
-    dealt = triangles.select(*keys, F.inline(blocks)).repartition(*keys, "first")
-    cells = dealt.select(*keys, "first", F.posexplode("part").alias("k", "value"))
-    means = cells.groupBy(*keys, "first", (F.col("first") + F.col("k")).alias("edge_id")).agg(
-        F.avg(F.col("value").cast("double")).alias("y"), F.count("value").alias("n_values")
+    means = run_cells(triangles, block_cells=block_cells).groupBy(*RUN_KEYS, "first", "edge_id").agg(
+        F.avg("value").alias("y"), F.count("value").alias("n_values")
     )
-    return means.select(*keys, "edge_id", "y", "n_values")
+    return means.select(*RUN_KEYS, "edge_id", "y", "n_values")
 
 
 def with_pairs(df: DataFrame, atlas_regions: DataFrame, labels: bool = False) -> DataFrame:

@@ -20,7 +20,7 @@ def signature_scores(sweep: Sweep) -> DataFrame:
         (F.col("status") == "not_in_contrast") & F.col("spec_id").isin([s.spec_id for s in sweep.fitted_specs])
     ).select("spec_id", *keys, F.col("row.diagnosis").alias("diagnosis"))
     pattern = sweep.edge_stats.where(F.col("betas").isNotNull()).select("spec_id", "edge_id", "betas", "control_mean")
-    if sweep.fits and sweep._small_enough(pattern.count(), 40):
+    if sweep.fits and sweep.small_enough(pattern.count(), 40):
         pattern = F.broadcast(pattern)
     values = sweep.edges_of(("not_in_contrast",)).where(F.col("y").isNotNull()).select(*keys, "edge_id", "y")
     pairs = values.join(outside.drop("diagnosis"), keys).join(pattern, ["spec_id", "edge_id"])

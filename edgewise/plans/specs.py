@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,26 @@ SPEC_SCHEMA = T.StructType([
 ])
 
 
+def _split_outside_brackets(text: str, separator: str) -> list[str]:
+    """Pieces of a text between separators that no bracket or quote encloses; `::` is never a separator."""
+    pieces, depth = [""], 0
+    for token in re.findall(r"'[^']*'|\"[^\"]*\"|`[^`]*`|::|.", text, re.S):
+        depth += (token in "([") - (token in ")]")
+        if token == separator and depth == 0:
+            pieces.append("")
+        else:
+            pieces[-1] += token
+    return [p.strip() for p in pieces]
+
+
 def split_names(text: str | None) -> tuple[str, ...]:
-    """Comma-separated covariate names, trimmed, empty pieces dropped; None means none."""
-    if text is None:
-        return ()
-    return tuple(p.strip() for p in text.split(",") if p.strip())
+    """Comma-separated covariates, trimmed, empty pieces dropped; None means none.  Commas within brackets belong to an expression."""
+    return tuple(p for p in _split_outside_brackets(text or "", ",") if p)
+
+
+def split_factors(covariate: str) -> tuple[str, ...]:
+    """Factors of a product term such as `C(site):age`; any other covariate is its own single factor."""
+    return tuple(_split_outside_brackets(covariate, ":"))
 
 
 @dataclass(frozen=True)
@@ -32,7 +48,9 @@ class StudySpec:
     The groups are the subjects whose group_column equals case_group or control_group, compared as text.  A
     subset of (column, value) narrows the cohort first.  The model has the base covariates and the extra ones.
     numerical_covariates may be phenotype column names or Spark SQL expressions over phenotype
-    columns and mean_fd (for example 'power(age, 2)', 'ln(age)', 'age * mean_fd').
+    columns and mean_fd (for example 'power(age, 2)', 'ln(age)', 'age * mean_fd').  Either list may hold products of
+    factors: 'C(site):age' gives every site its own slope of age, 'site:handedness' every combination its own level.  A factor is
+    a category when it is written C(column) or names a text column, otherwise a number.
     """
 
     strategy: str

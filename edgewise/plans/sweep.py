@@ -16,8 +16,10 @@ A single study is a sweep of one spec.  The stages and their data movement:
 
 from __future__ import annotations
 
+import re
 import warnings
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import mul
 
 import numpy as np
 from pyspark.errors import AnalysisException, ParseException
@@ -33,9 +35,9 @@ from edgewise.operators.motion import FD_MAX_LIMIT, FD_MEAN_LIMIT, motion_by_sub
 from edgewise.operators.ols import edge_inference, edge_sums
 from edgewise.plans.inputs import StudyInputs
 from edgewise.plans.lineage import materialize
-from edgewise.plans.specs import StudySpec, specs_frame
+from edgewise.plans.specs import StudySpec, specs_frame, split_factors
 from edgewise.sources.matrices import run_triangles
-from edgewise.sources.phenotype import NUMERIC_COLUMNS, scan_phenotype
+from edgewise.sources.phenotype import NUMERIC_COLUMNS, numeric_columns, scan_phenotype
 from edgewise.sources.sidecars import parsed_sidecars
 
 # Largest estimated size of the per-subject weight table that is broadcast to the edge aggregation.
@@ -47,6 +49,14 @@ FAILURE_SCHEMA = T.StructType([
 ])
 
 
+# A factor that counts as a category whatever its values are.
+_CATEGORY = re.compile(r"\bC\((\w+)\)")
+
+
+def _is_product(covariate: str) -> bool:
+    return len(split_factors(covariate)) > 1 or bool(_CATEGORY.fullmatch(covariate))
+
+
 class StudyError(ValueError):
     """A study cannot be fitted; the message says why."""
 
@@ -96,9 +106,21 @@ class Sweep:
 
     @cached_property
     def phenotype(self) -> DataFrame:
-        """Typed phenotype rows; a column that groups or narrows a cohort keeps its text."""
+        """Typed phenotype rows: age, iq and every other column of numbers that an expression or product uses are numbers.
+
+        A column that groups or narrows a cohort, or serves as a category, keeps its text.
+        """
         as_text = {s.group_column for s in self.specs} | {s.subset[0] for s in self.specs if s.subset}
-        return scan_phenotype(self.inputs.participants, tuple(c for c in NUMERIC_COLUMNS if c not in as_text))
+        formulas = []
+        for spec in self.specs:
+            covariates = [*spec.numerical_covariates, *spec.categorical_covariates]
+            as_text |= {*spec.base_categorical, *filter(is_column_name, spec.categorical_covariates)}
+            as_text |= {c for text in covariates for c in _CATEGORY.findall(text)}
+            formulas += [text for text in covariates if not is_column_name(text)]
+        words = set(re.findall(r"\w+", " ".join(formulas)))
+        named = [c for c in self.inputs.participants.columns if c in words and c not in {*as_text, *NUMERIC_COLUMNS, "participant_id"}]
+        numbers = {*NUMERIC_COLUMNS, *numeric_columns(self.inputs.participants, named)} - as_text
+        return scan_phenotype(self.inputs.participants, tuple(numbers))
 
     @cached_property
     def subjects(self) -> DataFrame:
@@ -142,16 +164,44 @@ class Sweep:
         )
 
     # ------------------------------------------------------------------ design
-    def _columns_of(self, spec: StudySpec) -> tuple[list[str], list[str]]:
-        numeric = dict.fromkeys([*spec.base_numeric, *spec.numerical_covariates])
-        return list(numeric), list(dict.fromkeys([*spec.base_categorical, *spec.categorical_covariates]))
+    def _columns_of(self, spec: StudySpec) -> tuple[list[str], list[str], list[str]]:
+        """Numbers, categories and products of a study's model, each once."""
+        numeric = dict.fromkeys(c for c in [*spec.base_numeric, *spec.numerical_covariates] if not _is_product(c))
+        categorical = dict.fromkeys(c for c in [*spec.base_categorical, *spec.categorical_covariates] if not _is_product(c))
+        products = dict.fromkeys(c for c in [*spec.numerical_covariates, *spec.categorical_covariates] if _is_product(c))
+        return list(numeric), list(categorical), list(products)
+
+    def _factors_of(self, product: str) -> tuple[list[str], list[str]]:
+        """Categories and numbers that a product is made of."""
+        texts = {c for c, kind in self.phenotype.dtypes if kind == "string"}
+        categories, numbers = [], []
+        for factor in split_factors(product):
+            written = _CATEGORY.fullmatch(factor)
+            if written or factor in texts:
+                categories.append(written[1] if written else factor)
+            else:
+                numbers.append(factor)
+        return categories, numbers
+
+    def _values_of(self, source: str, kind: str) -> tuple[Column, Column]:
+        """Number and category of a model column: a number's category is NULL, a category's number too, and a product has both."""
+        no_number, no_category = F.lit(None).cast("double"), F.lit(None).cast("string")
+        if kind == "numeric":
+            return self._numeric(source), no_category
+        if kind == "categorical":
+            return no_number, F.col(source).cast("string")
+        categories, numbers = self._factors_of(source)
+        known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in categories], F.lit(True))
+        texts = [F.col(c).cast("string") for c in categories]
+        combined = F.to_json(F.array(*texts)) if len(texts) > 1 else F.concat_ws("", *texts)
+        return reduce(mul, map(self._numeric, numbers), F.lit(1.0)), F.when(known, combined)
 
     def _static_check(self, spec: StudySpec) -> str | None:
         if spec.case_group == spec.control_group:
             return "case and control codes are equal"
         if "mean_fd" in self.phenotype.columns:
             return "phenotype already has a column named mean_fd"
-        named = [*spec.numerical_covariates, *spec.categorical_covariates]
+        named = [c for c in [*spec.numerical_covariates, *spec.categorical_covariates] if not _is_product(c)]
         if "mean_fd" in spec.categorical_covariates or "mean_fd" in spec.numerical_covariates:
             return "a covariate is named mean_fd"
         chosen = [spec.group_column, *spec.base_categorical, *[c for c in spec.base_numeric if c != "mean_fd"]]
@@ -162,8 +212,9 @@ class Sweep:
         unknown = [c for c in named if is_column_name(c) and c not in self.phenotype.columns]
         if unknown:
             return f"unknown covariate column(s): {', '.join(unknown)}"
-        wrong = [c for c in spec.numerical_covariates if not is_column_name(c) and not self._can_evaluate(c)]
-        wrong += [c for c in spec.categorical_covariates if not is_column_name(c) and c not in self.phenotype.columns]
+        wrong = [c for c in spec.numerical_covariates if c in named and not is_column_name(c) and not self._can_evaluate(c)]
+        wrong += [c for c in spec.categorical_covariates if c in named and not is_column_name(c) and c not in self.phenotype.columns]
+        wrong += [c for c in self._columns_of(spec)[2] if not self._can_multiply(c)]
         if wrong:
             return f"covariate(s) that are no column and no expression over numeric columns: {', '.join(wrong)}"
         return None
@@ -174,14 +225,20 @@ class Sweep:
         return F.expr(source).try_cast("double")
 
     def _can_evaluate(self, expression: str) -> bool:
-        """Whether an expression uses only mean_fd and numeric phenotype columns."""
+        """Whether an expression uses only mean_fd, is_case and numeric phenotype columns."""
         numeric = [c for c, kind in self.phenotype.dtypes if kind == "double"]
         try:
-            self.phenotype.select(*numeric, F.lit(0.0).alias("mean_fd")).select(F.expr(expression).cast("double"))
+            known = [F.lit(0.0).alias(c) for c in ("mean_fd", "is_case")]
+            self.phenotype.select(*numeric, *known).select(F.expr(expression).cast("double"))
         except (AnalysisException, ParseException):
             return False
         return True
 
+    def _can_multiply(self, product: str) -> bool:
+        """Whether all factors of a product are phenotype columns or expressions over numeric ones."""
+        categories, numbers = self._factors_of(product)
+        return set(categories) <= set(self.phenotype.columns) and all(map(self._can_evaluate, numbers))
+
     @cached_property
     def checked_specs(self) -> list[StudySpec]:
         out = []
@@ -196,13 +253,11 @@ class Sweep:
     @cached_property
     def model_column_rows(self) -> list[tuple[int, str, str]]:
         """(spec_id, column, kind) of every checked study: age, mean_fd and numeric covariates are
-        'numeric', gender and categorical covariates 'categorical'.  Configuration-sized."""
-        rows = []
-        for spec in self.checked_specs:
-            numeric, categorical = self._columns_of(spec)
-            rows += [(spec.spec_id, c, "numeric") for c in dict.fromkeys(numeric)]
-            rows += [(spec.spec_id, c, "categorical") for c in categorical]
-        return rows
+        'numeric', gender and categorical covariates 'categorical', products of factors 'product'.  Configuration-sized."""
+        kinds = ("numeric", "categorical", "product")
+        return [
+            (spec.spec_id, c, kind) for spec in self.checked_specs for kind, names in zip(kinds, self._columns_of(spec), strict=True) for c in names
+        ]
 
     @cached_property
     def model_columns(self) -> DataFrame:
@@ -212,14 +267,10 @@ class Sweep:
         """Cohort rows repeated once per distinct model column of the sweep:
         (spec_id, subject, is_case, column, kind, num, cat).  The column list is the union over studies,
         so the plan does not grow with the number of studies."""
-        items = [
-            F.struct(
-                F.lit(c).alias("column"), F.lit(k).alias("kind"),
-                (self._numeric(c) if k == "numeric" else F.lit(None).cast("double")).alias("num"),
-                (F.col(c).cast("string") if k == "categorical" else F.lit(None).cast("string")).alias("cat"),
-            )
-            for c, k in pairs
-        ]
+        items = []
+        for c, k in pairs:
+            number, category = self._values_of(c, k)
+            items.append(F.struct(F.lit(c).alias("column"), F.lit(k).alias("kind"), number.alias("num"), category.alias("cat")))
         return self.cohort.select("spec_id", "subject", "is_case", F.explode(F.array(*items)).alias("t")).select(
             "spec_id", "subject", "is_case", "t.*"
         )
@@ -262,6 +313,10 @@ class Sweep:
                 d["moments"][r["column"]] = (r["mean"], r["sd"])
             elif r["cat"] is None:
                 missing = int(r["n"])
+            elif r["kind"] == "product":
+                missing = int(r["n"]) - int(r["n_num"])
+                d["levels"].setdefault(r["column"], []).append(r["cat"])
+                d["moments"][r["column"], r["cat"]] = (0.0, ((r["mean"] or 0.0) ** 2 + (r["sd"] or 0.0) ** 2) ** 0.5)
             else:
                 d["levels"].setdefault(r["column"], []).append(r["cat"])
                 missing = 0
@@ -286,8 +341,8 @@ class Sweep:
             if lacking:
                 self.static_failures[spec.spec_id] = f"cohort subjects lack {', '.join(lacking)}"
                 continue
-            numeric, categorical = self._columns_of(spec)
-            out[spec.spec_id] = build_terms(numeric, summary["levels"], categorical)
+            numeric, categorical, products = self._columns_of(spec)
+            out[spec.spec_id] = build_terms(numeric, summary["levels"], categorical, products)
         return out
 
     @cached_property
@@ -310,8 +365,9 @@ class Sweep:
             for t in terms:
                 if t.kind == "numeric":
                     rows.append((sid, t.name, t.source, "numeric", None, names.index(t.name)))
-                elif t.kind == "level":
-                    rows.append((sid, t.name, t.source, "categorical", t.level, names.index(t.name)))
+                elif t.kind in ("level", "product"):
+                    kind = "categorical" if t.kind == "level" else "product"
+                    rows.append((sid, t.name, t.source, kind, t.level, names.index(t.name)))
         return self.spark.createDataFrame(
             rows, "spec_id bigint, term string, column string, kind string, level string, idx int"
         )
@@ -321,12 +377,14 @@ class Sweep:
         """(spec_id, subject, term, value): each fitted study's own terms per cohort subject.
 
         Numeric terms take the column's value, level terms 1 when the subject's category equals the
-        level and 0 otherwise; intercept and is_case come straight from the cohort."""
+        level and 0 otherwise, product terms the product of their numbers there; intercept and is_case come straight from the
+        cohort."""
         fitted = list(self.terms)
         joined = self.raw_terms.where(F.col("spec_id").isin(fitted)).join(
             F.broadcast(self.term_table), ["spec_id", "column", "kind"]
         )
-        value = F.when(F.col("kind") == "numeric", F.col("num")).otherwise((F.col("cat") == F.col("level")).cast("double"))
+        at_level = (F.col("cat") == F.col("level")).cast("double")
+        value = F.when(F.col("kind") == "numeric", F.col("num")).when(F.col("kind") == "product", at_level * F.col("num")).otherwise(at_level)
         cohort = self.cohort.where(F.col("spec_id").isin(fitted))
         return (
             joined.select("spec_id", "subject", "term", value.alias("value"))
@@ -349,8 +407,8 @@ class Sweep:
 
     @cached_property
     def scaling(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """Per study: mean and population SD of every numeric term over its cohort (from the same
-        aggregate that finds levels and missing values).  Numeric terms are centred and scaled before
+        """Per study: mean and population SD of every numeric term over its cohort, and the typical size of every product term
+        (from the same aggregate that finds levels and missing values).  Numeric terms are centred and scaled before
         the Gram matrix; intercept, dummies and is_case are left as they are.  Centring against the
         intercept keeps the contrast and its variance."""
         names = self.term_names
@@ -359,8 +417,9 @@ class Sweep:
             mu, sd = np.zeros(len(names)), np.ones(len(names))
             moments = self.column_summary[sid]["moments"]
             for t in terms:
-                if t.kind == "numeric" and t.source in moments:
-                    m, s = moments[t.source]
+                key = (t.source, t.level) if t.kind == "product" else t.source
+                if key in moments:
+                    m, s = moments[key]
                     k = names.index(t.name)
                     mu[k] = m if m is not None else 0.0
                     sd[k] = s if (s is not None and s > 0) else 1.0
@@ -375,10 +434,9 @@ class Sweep:
         return self.design_wide.join(F.broadcast(scale), "spec_id").select("spec_id", "subject", "is_case", xs.alias("xs"))
 
     @cached_property
-    def solutions(self):
-        """Per study (DesignFit, own term indices), solved on the driver from its p x p Gram matrix."""
-        names = self.term_names
-        p = len(names)
+    def grams(self) -> dict[int, np.ndarray]:
+        """Per study the p x p products of the scaled design's columns over the global term list."""
+        p = len(self.term_names)
         if not self.terms:
             return {}
         # Products of each subject's non-zero terms only: a category of many levels adds one term per subject.
@@ -393,9 +451,16 @@ class Sweep:
         grams = {sid: np.zeros((p, p)) for sid in self.terms}
         for r in cells.groupBy("spec_id", "a", "b").agg(F.sum("v").alias("v")).collect():
             grams[r["spec_id"]][r["a"], r["b"]] = grams[r["spec_id"]][r["b"], r["a"]] = r["v"]
-        out = {}
+        return grams
+
+    @cached_property
+    def solutions(self):
+        """Per study (DesignFit, own term indices), solved on the driver from its p x p Gram matrix."""
+        if not self.terms:
+            return {}
+        names, out = self.term_names, {}
         one, case = names.index("intercept"), names.index("is_case")
-        for sid, gram in grams.items():
+        for sid, gram in self.grams.items():
             own = [names.index(t.name) for t in self.terms[sid]]
             out[sid] = (solve_design(gram[np.ix_(own, own)], round(gram[one, one]), own.index(case)), own)
         return out
@@ -451,7 +516,8 @@ class Sweep:
         )
 
     # ------------------------------------------------------------------ edges
-    def _small_enough(self, n_rows: int, row_bytes: int) -> bool:
+    def small_enough(self, n_rows: int, row_bytes: int) -> bool:
+        """Whether a table of that many rows may be broadcast."""
         return n_rows * row_bytes <= self.broadcast_limit_bytes
 
     def edges_of(self, statuses: tuple[str, ...] = ("included",)) -> DataFrame:
@@ -467,7 +533,7 @@ class Sweep:
             n_keys = sum(a + b for a, b in self.group_counts.values())
         else:
             n_keys = self.status_count(statuses)
-        if self._small_enough(n_keys, 96):
+        if self.small_enough(n_keys, 96):
             keys = F.broadcast(keys)
         tri = self.triangles.join(keys, ["subject", "strategy", "atlas"], "left_semi")
         return average_runs(tri)
@@ -484,7 +550,7 @@ class Sweep:
         """(spec_id, subject, edge_id, y, is_case, ...cohort columns) for every study's cohort, fitted or not."""
         c = self.cohort
         n = sum(a + b for a, b in self.group_counts.values())
-        if self._small_enough(n, 256):
+        if self.small_enough(n, 256):
             c = F.broadcast(c)
         return self.cohort_edges.join(c, ["subject", "strategy", "atlas"])
 
@@ -507,7 +573,7 @@ class Sweep:
         """(spec_id, subject, edge_id, y, is_case, w, q_k...): the long subject-by-edge stack per study."""
         w = self.weights
         n_rows = sum(fit.n for fit, _ in self.fits.values())
-        if self._small_enough(n_rows, 64 + 8 * (self.n_basis + 2)):
+        if self.small_enough(n_rows, 64 + 8 * (self.n_basis + 2)):
             w = F.broadcast(w)
         return self.cohort_edges.join(w, ["subject", "strategy", "atlas"])
 
@@ -564,6 +630,9 @@ class Sweep:
         for n in sorted({n for _, n in wanted}):
             if is_column_name(n):
                 missing = F.col(n).isNull() if n in cols else F.lit(True)
+            elif _is_product(n):
+                number, category = self._values_of(n, "product") if self._can_multiply(n) else (F.lit(None), F.lit(None))
+                missing = number.isNull() | category.isNull()
             else:
                 missing = F.expr(n).isNull() if self._can_evaluate(n) else F.lit(True)
             items.append(F.struct(F.lit(n).alias("column_name"), missing.alias("missing")))

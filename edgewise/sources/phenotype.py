@@ -32,3 +32,12 @@ def scan_phenotype(participants: DataFrame, numeric_columns: tuple[str, ...] = N
             )
         out.append(v.alias(name))
     return participants.select(*out)
+
+
+def numeric_columns(participants: DataFrame, candidates: list[str]) -> set[str]:
+    """The candidates whose values are all decimal numbers or missing, with at least one number; found in one pass."""
+    if not candidates:
+        return set()
+    values = {c: na_to_null(F.col(c).cast("string")) for c in candidates}
+    row = participants.agg(*[F.coalesce(F.bool_and(is_decimal(v)), F.lit(False)).alias(c) for c, v in values.items()]).first()
+    return {c for c in candidates if row[c]}
