@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, reduce
@@ -19,34 +20,52 @@ from edgewise.plans.lineage import materialize
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = {"<|endoftext|>": 50256}
 
+#: Runs of white space that the split pattern could not step back through; the vocabulary's notion of white space.
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-@lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def _encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
-        "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens=END_OF_TEXT
+        "byte_bpe", pat_str=pattern, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens=END_OF_TEXT
     )
 
 
+def token_ids(ranks: bytes, text: str) -> np.ndarray:
+    """Ids of a whole text, whatever it holds.
+
+    The split pattern takes a run of white space but for its last character as one part, and the whole run at the end of a text.
+    Very long runs are cut out by that rule and encoded as the parts they are.
+    """
+    encoding, ids, at = _encoding(ranks), [], 0
+    for run in _LONG_BLANK.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids.append(encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+        ids.append(_encoding(ranks, "(?s).+").encode_to_numpy(text[run.start() : end]))
+        at = end
+    ids.append(encoding.encode_to_numpy(text[at:], allowed_special="all"))
+    return np.concatenate(ids)
+
+
 def tokenised_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, separator: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise whole documents and cut those longer than `capacity` tokens.
 
     ranks_file holds a byte-level BPE vocabulary as ranks; the driver reads it and broadcasts it (under
-    1 MB).  A document's tokens are its ids and one separator; a null text is only the separator.  A
-    cut document's pieces have `capacity` tokens but for the first, which takes the rest.  Returns one row
+    1 MB).  A document's tokens are its ids and one separator; a null text is only the separator, and very long texts or runs of
+    one character are tokenised whole.  A cut document's pieces have `capacity` tokens but for the first, which takes the rest.  Returns one row
     per piece: doc_id, piece, start, length, ids_crc32 (of little-endian unsigned 32-bit ids).
     """
     with open(ranks_file, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(ranks.value)
         for frame in frames:
             out = []
             for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), separator).astype("<u4")
+                ids = np.append(token_ids(ranks.value, text or ""), separator).astype("<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):

@@ -27,6 +27,15 @@ def test_pieces_have_the_tokenizer_librarys_ids(spark):
             assert r["ids_crc32"] == zlib.crc32(ids[r["start"] : r["start"] + r["length"]].tobytes())
 
 
+def test_extreme_texts_have_the_tokenizer_librarys_ids():
+    with open(default_ranks_file(), "rb") as f:
+        ranks = f.read()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    many = 1_000_000
+    for text in (" " * many, "\n" * many, "a" * many, "one" + " " * many + "two", "one" + "\n" * many + "two\r\n" + " \t" * many, "x" + "\xa0" * 20_000 + ".", "\x1c" * 20_000 + "y"):
+        assert packing.token_ids(ranks, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_piece_once_near_the_bound(spark):
     rng = random.Random(3)
     rows = [(i, 0, 0, min(100, 1 + int(rng.expovariate(0.04))), i) for i in range(4000)] + [(7, 0, 0, 100, 1)] * 3
