@@ -193,14 +193,14 @@ def treatment_contrast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    sw = _study(spark, folder)
+    sw = _study(spark, folder).with_every_term()
     if 0 not in sw.terms:
         raise StudyError(sw.static_failures.get(0, "no design"))
     return sw.design_long.select("subject", "term", "value")
 
 
 def design_rank(spark: SparkSession, folder: str) -> DataFrame:
-    sw = _study(spark, folder)
+    sw = _study(spark, folder).with_every_term()
     if 0 not in sw.solutions:
         raise StudyError(sw.static_failures.get(0, "no design"))
     fit, own = sw.solutions[0]
@@ -479,3 +479,8 @@ def run_reliability(spark: SparkSession, folder: str) -> DataFrame:
 def task_contrast_study(spark: SparkSession, folder: str) -> DataFrame:
     """Edges that differ between the tasks movie and rest in the same people."""
     return within_subjects.task_contrast(read_inputs(spark, folder))
+
+
+def phenotype_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Association of every phenotype column with every edge, over all usable subjects."""
+    return nested.phenotype_scan(read_inputs(spark, folder))

@@ -40,7 +40,8 @@ class Term:
 @dataclass(frozen=True)
 class DesignFit:
     """Per-study solution: rank, residual df, the contrast's diagonal entry of pinv(X'X), the contrast
-    row of pinv(X'X) and an orthonormalising map of the design's column space, both over scaled terms."""
+    row of pinv(X'X) and an orthonormalising map of the design's column space, both over scaled terms.  rank
+    leaves out the levels of an absorbed category, df does not."""
 
     n: int
     rank: int
@@ -79,18 +80,19 @@ def build_terms(
     return terms
 
 
-def solve_design(gram: np.ndarray, n: int, case_index: int, tol: float = RANK_TOLERANCE) -> DesignFit:
+def solve_design(gram: np.ndarray, n: int, case_index: int, tol: float = RANK_TOLERANCE, absorbed: int = 0) -> DesignFit:
     """Rank, pseudo-inverse row and orthonormal basis map from the Gram matrix of the scaled design.
 
     With X'X = V diag(l) V' restricted to eigenvalues above tol * max(l): pinv(X'X) = V l^-1 V', and
     Q = X V l^-1/2 has orthonormal columns spanning X, so a fit's residual sum of squares is
-    y'y - |Q'y|^2.  The contrast is estimable when dropping its column lowers the rank.
+    y'y - |Q'y|^2.  The contrast is estimable when dropping its column lowers the rank.  absorbed is the number of levels whose
+    means were taken off the design.
     """
     p = gram.shape[0]
     lam, vec = np.linalg.eigh(gram)
     top = float(lam.max()) if p else 0.0
     if top <= 0:
-        return DesignFit(n, 0, n, False, float("nan"), np.zeros(p), np.zeros((p, 0)))
+        return DesignFit(n, 0, n - absorbed, False, float("nan"), np.zeros(p), np.zeros((p, 0)))
     keep = lam > tol * top
     vr, lr = vec[:, keep], lam[keep]
     rank = int(keep.sum())
@@ -100,7 +102,7 @@ def solve_design(gram: np.ndarray, n: int, case_index: int, tol: float = RANK_TO
     lam_others = np.linalg.eigvalsh(gram[np.ix_(others, others)]) if others else np.zeros(0)
     rank_others = int((lam_others > tol * top).sum())
     return DesignFit(
-        n=n, rank=rank, df=n - rank, estimable=rank_others < rank,
+        n=n, rank=rank, df=n - rank - absorbed, estimable=rank_others < rank,
         g_cc=float(g[case_index, case_index]), contrast_row=g[case_index, :].copy(), basis=basis,
     )
 

@@ -18,8 +18,12 @@ from edgewise.functions.stats import population_sd_or_one, student_t_two_sided
 EXACT_FIT_TOLERANCE = 1e-12
 
 
-def edge_sums(stack: DataFrame, n_basis: int) -> DataFrame:
-    """Sufficient statistics per (spec_id, edge_id) of a stack (spec_id, edge_id, y, is_case, w, q_0..)."""
+def edge_sums(stack: DataFrame, n_basis: int, with_levels: bool = False) -> DataFrame:
+    """Sufficient statistics per (spec_id, edge_id) of a stack (spec_id, edge_id, y, is_case, w, q_0..).
+
+    With levels, the stack also has the level of an absorbed category (NULL for none), and `between` is what the level means
+    explain of the sum of squares.
+    """
     y = F.col("y")
     ctrl = F.col("is_case") == F.lit(0.0)
     aggs = [
@@ -32,7 +36,13 @@ def edge_sums(stack: DataFrame, n_basis: int) -> DataFrame:
         F.avg(F.when(ctrl, y)).alias("control_mean"),
         F.stddev_pop(F.when(ctrl, y)).alias("control_sd_raw"),
     ] + [F.sum(F.col(f"q_{k}") * y).alias(f"s_{k}") for k in range(n_basis)]
-    return stack.groupBy("spec_id", "edge_id").agg(*aggs)
+    sums = stack.groupBy("spec_id", "edge_id").agg(*aggs)
+    if not with_levels:
+        return sums.withColumn("between", F.lit(0.0))
+    levels = stack.where("level is not null").groupBy("spec_id", "edge_id", "level").agg(F.sum(y).alias("s"), F.count(y).alias("c"))
+    means = levels.groupBy("spec_id", "edge_id").agg(F.sum(F.try_divide(F.col("s") * F.col("s"), F.col("c"))).alias("explained"))
+    joined = sums.join(means, ["spec_id", "edge_id"], "left")
+    return joined.withColumn("between", F.coalesce("explained", F.lit(0.0))).drop("explained")
 
 
 def edge_inference(sums: DataFrame, fits: DataFrame, n_basis: int) -> DataFrame:
@@ -44,7 +54,7 @@ def edge_inference(sums: DataFrame, fits: DataFrame, n_basis: int) -> DataFrame:
     """
     s = sums.join(F.broadcast(fits), "spec_id")
     complete = F.col("n") == F.col("n_model")
-    explained = sum((F.col(f"s_{k}") * F.col(f"s_{k}") for k in range(n_basis)), F.lit(0.0))
+    explained = sum((F.col(f"s_{k}") * F.col(f"s_{k}") for k in range(n_basis)), F.col("between"))
     sse = F.greatest(F.col("yy") - explained, F.lit(0.0))
     constant = F.col("y_min") == F.col("y_max")
     testable = complete & (F.col("df") > 0) & ~constant & (sse > F.lit(EXACT_FIT_TOLERANCE) * F.col("yy"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,8 +13,12 @@ from edgewise.functions.stats import f_upper_tail
 from edgewise.operators.design import nested_basis
 from edgewise.operators.fdr import fdr_bh_distributed
 from edgewise.operators.ols import EXACT_FIT_TOLERANCE
+from edgewise.plans.inputs import StudyInputs
 from edgewise.plans.lineage import materialize
+from edgewise.plans.specs import StudySpec
 from edgewise.plans.sweep import Sweep
+from edgewise.sources.matrices import run_triangles
+from edgewise.sources.phenotype import numeric_columns
 
 
 @dataclass(frozen=True)
@@ -92,6 +97,7 @@ def interaction_sweep(sweep: Sweep) -> DataFrame:
         empty = "spec_id bigint, moderator string, edge_id int, df_num bigint, df_den bigint, f double, pvals double, qval double"
         return sweep.spark.createDataFrame([], empty)
     full = sweep.related(specs)
+    full.absorb_above = sys.maxsize
     full.ledger, full.cohort_edges = sweep.ledger, sweep.cohort_edges
     places, blocks = {name: k for k, name in enumerate(full.term_names)}, []
     for sid, products in moderators.items():
@@ -102,3 +108,55 @@ def interaction_sweep(sweep: Sweep) -> DataFrame:
     return fdr_bh_distributed(tested, ["spec_id", "block"]).select(
         "spec_id", F.col("block").alias("moderator"), "edge_id", "df_num", "df_den", "f", "pvals", "qval"
     )
+
+
+SCAN_SCHEMA = (
+    "strategy string, atlas string, column_name string, edge_id int, n_subjects bigint, df_num bigint, df_den bigint, f double, "
+    "pvals double, qval double"
+)
+
+
+def phenotype_scan(inputs: StudyInputs) -> DataFrame:
+    """Association of every phenotype column with every edge, for each strategy and atlas with valid run matrices.
+
+    All subjects with usable inputs and a known column, age and gender take part, whatever their group.  The model has age,
+    gender and mean_fd; the column joins it as a number if all of its values are numbers, otherwise with all its levels at once
+    (block_tests).  gender is always a category.  q-values are per strategy, atlas and column.
+    """
+    spark = inputs.participants.sparkSession
+    triangles = materialize(run_triangles(inputs.matrix_files, inputs.atlas_regions))
+    pairs = sorted(map(tuple, triangles.select("strategy", "atlas").distinct().collect()))
+    columns = [c for c in inputs.participants.columns if c != "participant_id"]
+    numbers = numeric_columns(inputs.participants, columns) - {"gender"}
+    specs, tested = [], {}
+    for place, (strategy, atlas) in enumerate(pairs):
+        for column in columns:
+            kind = "numerical_covariates" if column in numbers else "categorical_covariates"
+            base = tuple(c for c in ("mean_fd", "age") if c != column)
+            model = {"base_numeric": base, "base_categorical": tuple({"gender"} - {column}), kind: (column,)}
+            specs.append(StudySpec(strategy, atlas, spec_id=len(specs), **model))
+            tested[specs[-1].spec_id] = (place, column)
+    if not specs:
+        return spark.createDataFrame([], SCAN_SCHEMA)
+    everyone = Sweep(inputs, [StudySpec(strategy, atlas, spec_id=k) for k, (strategy, atlas) in enumerate(pairs)])
+    everyone.triangles = triangles
+    full = everyone.related(specs)
+    full.absorb_above, everyone.phenotype = sys.maxsize, full.phenotype
+    usable = ("included", "not_in_contrast")
+    table = spark.createDataFrame([(place, sid, column) for sid, (place, column) in tested.items()], "place bigint, spec_id bigint, column_name string")
+    row = [F.col(f"row.{c}").alias(c) for c in full.phenotype_columns]
+    known = F.element_at(F.create_map(*[x for c in columns for x in (F.lit(c), F.col(f"row.{c}").isNotNull())]), F.col("column_name"))
+    people = everyone.ledger.where(F.col("status").isin(*usable) & F.col("row.age").isNotNull() & F.col("row.gender").isNotNull())
+    chosen = people.withColumnRenamed("spec_id", "place").join(F.broadcast(table), "place").where(known)
+    full.cohort = materialize(chosen.select("spec_id", "strategy", "atlas", "subject", "participant_id", F.lit(0.0).alias("is_case"), "mean_fd", *row))
+    full.cohort_edges = everyone.edges_of(usable)
+    places, blocks = {name: k for k, name in enumerate(full.term_names)}, []
+    for sid, terms in full.terms.items():
+        column = tested[sid][1]
+        base = tuple(places[t.name] for t in terms if t.source != column and t.kind != "case")
+        blocks.append(Block(sid, column, base, tuple(places[t.name] for t in terms if t.source == column)))
+    if not blocks:
+        return spark.createDataFrame([], SCAN_SCHEMA)
+    scored = fdr_bh_distributed(materialize(block_tests(full, blocks)), ["spec_id"])
+    named = scored.join(F.broadcast(full.specs_df.select("spec_id", "strategy", "atlas")), "spec_id").withColumnRenamed("block", "column_name")
+    return named.select(*[c.split()[0] for c in SCAN_SCHEMA.split(", ")])

@@ -59,6 +59,7 @@ def permutation_sweep(sweep: Sweep, n_orders: int = 5000, seed: int = 1, block_c
     blocks of at most block_cells values (at least one edge), each joined by the study's small design table.  Every block uses the
     same orders, and a rerun task gives the same numbers.  Only n_orders numbers per study come to the driver.
     """
+    sweep = sweep.with_every_term()
     stats = sweep.edge_stats.select("spec_id", "edge_id", "t")
     if not sweep.fits:
         return stats.withColumn("p_fwe", F.lit(None).cast("double"))

@@ -17,13 +17,14 @@ A single study is a sweep of one spec.  The stages and their data movement:
 from __future__ import annotations
 
 import re
+import sys
 import warnings
 from functools import cached_property, reduce
 from operator import mul
 
 import numpy as np
 from pyspark.errors import AnalysisException, ParseException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +44,9 @@ from edgewise.sources.sidecars import parsed_sidecars
 # Largest estimated size of the per-subject weight table that is broadcast to the edge aggregation.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# A study's largest category with more levels than this has no term per level: its level means are taken off instead.
+ABSORB_ABOVE = 200
+
 FAILURE_SCHEMA = T.StructType([
     T.StructField("spec_id", T.LongType(), False),
     T.StructField("reason", T.StringType(), False),
@@ -75,6 +79,7 @@ class Sweep:
         fd_max_limit: float = FD_MAX_LIMIT,
         fd_mean_limit: float = FD_MEAN_LIMIT,
         broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+        absorb_above: int = ABSORB_ABOVE,
     ):
         if not specs:
             raise ValueError("a sweep needs at least one study")
@@ -87,8 +92,17 @@ class Sweep:
         self.fd_max_limit = fd_max_limit
         self.fd_mean_limit = fd_mean_limit
         self.broadcast_limit_bytes = broadcast_limit_bytes
+        self.absorb_above = absorb_above
         self.static_failures: dict[int, str] = {}
 
+    def with_every_term(self) -> Sweep:
+        """This sweep, or an equal one in which no category is absorbed, for tests that need whole designs."""
+        if not self.absorbed:
+            return self
+        other = self.related(self.specs)
+        other.absorb_above, other.ledger = sys.maxsize, self.ledger
+        return other
+
     def related(self, specs: list[StudySpec]) -> Sweep:
         """Other studies over the run files that this sweep has already parsed; they may only use its strategies
         and atlases."""
@@ -296,18 +310,29 @@ class Sweep:
 
     @cached_property
     def column_summary(self) -> dict[int, dict]:
-        """Per study: levels of each categorical column and missing counts of every model column."""
-        out: dict[int, dict] = {s.spec_id: {"levels": {}, "missing": {}, "moments": {}} for s in self.checked_specs}
+        """Per study: levels of each categorical column and missing counts of every model column.
+
+        A study's largest category with more than absorb_above levels is only counted ("absorbed": column and number of levels).
+        """
+        out: dict[int, dict] = {s.spec_id: {"levels": {}, "missing": {}, "moments": {}, "absorbed": None} for s in self.checked_specs}
         if self.raw_terms is None:
             return out
         rows = (
             self.raw_terms.groupBy("spec_id", "column", "kind", "cat")
             .agg(F.count(F.lit(1)).alias("n"), F.count("num").alias("n_num"),
                  F.avg("num").alias("mean"), F.stddev_pop("num").alias("sd"))
-            .collect()
         )
-        for r in rows:
+        level = F.when(F.col("kind") == "categorical", F.col("cat"))
+        column = Window.partitionBy("spec_id", "column", "kind")
+        sized = rows.withColumn("size", F.struct(F.count(level).over(column).alias("n"), F.col("column").alias("column")))
+        sized = sized.withColumn("largest", F.max("size").over(Window.partitionBy("spec_id")))
+        absorbed = (F.col("size") == F.col("largest")) & (F.col("size.n") > self.absorb_above) & level.isNotNull()
+        sized = sized.withColumn("absorbed", absorbed).withColumn("place", F.row_number().over(Window.partitionBy("spec_id", "column", "kind", "absorbed").orderBy("cat")))
+        for r in sized.where("not absorbed or place = 1").collect():
             d = out[int(r["spec_id"])]
+            if r["absorbed"]:
+                d["absorbed"] = (r["column"], r["size"]["n"])
+                continue
             if r["kind"] == "numeric":
                 missing = int(r["n"]) - int(r["n_num"])
                 d["moments"][r["column"]] = (r["mean"], r["sd"])
@@ -323,6 +348,18 @@ class Sweep:
             d["missing"][r["column"]] = d["missing"].get(r["column"], 0) + missing
         return out
 
+    @cached_property
+    def absorbed(self) -> dict[int, tuple[str, int]]:
+        """Column and number of levels of each study's absorbed category."""
+        return {sid: summary["absorbed"] for sid, summary in self.column_summary.items() if summary["absorbed"]}
+
+    @cached_property
+    def absorbed_levels(self) -> DataFrame:
+        """(spec_id, subject, level) of the studies with an absorbed category."""
+        pairs = sorted({(column, "categorical") for column, _ in self.absorbed.values()})
+        chosen = self.spark.createDataFrame([(sid, column) for sid, (column, _) in self.absorbed.items()], "spec_id bigint, column string")
+        return self._stacked(pairs).join(F.broadcast(chosen), ["spec_id", "column"]).select("spec_id", "subject", F.col("cat").alias("level"))
+
     @cached_property
     def terms(self) -> dict[int, list[Term]]:
         """Model terms of every study whose cohort has no missing covariate.  A study that lacks a group keeps its design,
@@ -431,7 +468,23 @@ class Sweep:
         rows = [(sid, mu.tolist(), sd.tolist()) for sid, (mu, sd) in self.scaling.items()]
         scale = self.spark.createDataFrame(rows, "spec_id bigint, mu array<double>, sd array<double>")
         xs = F.transform("x", lambda v, k: (v - F.col("mu")[k]) / F.col("sd")[k])
-        return self.design_wide.join(F.broadcast(scale), "spec_id").select("spec_id", "subject", "is_case", xs.alias("xs"))
+        scaled = self.design_wide.join(F.broadcast(scale), "spec_id").select("spec_id", "subject", "is_case", xs.alias("xs"))
+        return self._without_level_means(scaled) if self.absorbed else scaled
+
+    def _without_level_means(self, scaled: DataFrame) -> DataFrame:
+        """Design rows less the means of their level of the absorbed category; `level` is NULL in studies without one.
+
+        A model with one term per level gives the same coefficients as one whose columns lack their level means, so
+        any number of levels costs no column.
+        """
+        placed = scaled.join(self.absorbed_levels, ["spec_id", "subject"], "left")
+        means = placed.where("level is not null").groupBy("spec_id", "level").agg(
+            F.array(*[F.avg(F.get("xs", F.lit(k))) for k in range(len(self.term_names))]).alias("means")
+        )
+        joined = placed.join(means, ["spec_id", "level"], "left")
+        # Rounding leaves a trace where a column is constant within every level, which must count as nothing.
+        rest = F.zip_with("xs", "means", lambda x, m: F.when(F.abs(x - m) > 1e-12 * (1 + F.abs(x)), x - m).otherwise(F.lit(0.0)))
+        return materialize(joined.select("spec_id", "subject", "is_case", "level", F.coalesce(rest, F.col("xs")).alias("xs")))
 
     @cached_property
     def grams(self) -> dict[int, np.ndarray]:
@@ -462,7 +515,9 @@ class Sweep:
         one, case = names.index("intercept"), names.index("is_case")
         for sid, gram in self.grams.items():
             own = [names.index(t.name) for t in self.terms[sid]]
-            out[sid] = (solve_design(gram[np.ix_(own, own)], round(gram[one, one]), own.index(case)), own)
+            levels = self.absorbed[sid][1] if sid in self.absorbed else 0
+            n = sum(self.group_counts[sid]) if levels else round(gram[one, one])
+            out[sid] = (solve_design(gram[np.ix_(own, own)], n, own.index(case), absorbed=levels), own)
         return out
 
     @cached_property
@@ -508,10 +563,11 @@ class Sweep:
         dot = F.transform(
             "load", lambda row: F.aggregate(F.zip_with(row, F.col("xs"), lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
         )
-        w = self.scaled_design.join(F.broadcast(loads), "spec_id").select("spec_id", "subject", "is_case", dot.alias("d"))
+        level = ["level"] if self.absorbed else []
+        w = self.scaled_design.join(F.broadcast(loads), "spec_id").select("spec_id", "subject", "is_case", *level, dot.alias("d"))
         w = w.join(F.broadcast(self.specs_df.select("spec_id", "strategy", "atlas")), "spec_id")
         return w.select(
-            "spec_id", "strategy", "atlas", "subject", "is_case", F.col("d")[0].alias("w"),
+            "spec_id", "strategy", "atlas", "subject", "is_case", *level, F.col("d")[0].alias("w"),
             *[F.col("d")[k + 1].alias(f"q_{k}") for k in range(nb)],
         )
 
@@ -585,7 +641,9 @@ class Sweep:
                 "spec_id", "edge_id", "n", "df", "betas", "se", "n_controls", F.lit(None).cast("double").alias("control_mean"),
                 "control_sd", "t", "pvals", "stand_betas",
             )
-        sums = edge_sums(self.stack, self.n_basis)
+        if self.absorbed:
+            self.cohort_edges = materialize(self.cohort_edges)
+        sums = edge_sums(self.stack, self.n_basis, bool(self.absorbed))
         return materialize(edge_inference(sums, self.fit_table, self.n_basis))
 
     @cached_property

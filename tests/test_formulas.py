@@ -84,3 +84,21 @@ def test_columns_of_numbers_are_found_in_one_pass(study):
     inputs, _ = study
     assert numeric_columns(inputs.participants, ["bmi", "code", "age", "site"]) == {"bmi", "code", "age"}
     assert numeric_columns(inputs.participants.limit(0), ["bmi"]) == set()
+
+
+def test_absorbed_category_fits_as_with_a_term_per_level(study):
+    inputs, truth = study
+    label = F.regexp_extract("participant_id", "([0-9]+)$", 1).cast("int")
+    inputs = replace(inputs, participants=inputs.participants.withColumn("scanner", F.concat(F.lit("s"), (label % 9).cast("string"))))
+    subjects, sites = list(truth), site_of(inputs)
+    scanner = np.array([[int(s.removeprefix("sub-")) % 9 == k for k in range(1, 9)] for s in subjects], float)
+    specs = [replace(STUDY, spec_id=1, categorical_covariates=("scanner",)), replace(STUDY, spec_id=2, categorical_covariates=("scanner", "site"))]
+    sweep = Sweep(inputs, [*specs, replace(STUDY, spec_id=3)], absorb_above=5)
+    rows = {(r["spec_id"], r["edge_id"]): r for r in sweep.results.collect()}
+    assert sweep.absorbed == {1: ("scanner", 9), 2: ("scanner", 9)} and not any("scanner" in name for name in sweep.term_names)
+    site = np.array([[sites[s] == "siteB"] for s in subjects], float)
+    check(rows, 1, truth, subjects, scanner)
+    check(rows, 2, truth, subjects, np.column_stack([scanner, site]))
+    check(rows, 3, truth, subjects, scanner[:, :0])
+    whole = sweep.with_every_term()
+    assert not whole.absorbed and sum("scanner" in name for name in whole.term_names) == 8
