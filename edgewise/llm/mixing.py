@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.plans.lineage import materialize
@@ -32,7 +32,7 @@ def fair_period(shares: list[int]) -> list[tuple[int, int]]:
     return slots
 
 
-def target_shares(sizes: dict[str, int], power: float = 0.9, period: int = 1000) -> dict[str, int]:
+def target_shares(sizes: dict[str | None, int], power: float = 0.9, period: int = 1000) -> dict[str, int]:
     """Weights in parts of `period`: each source's size to a power under 1, which lifts small sources.
 
     Every source gets at least one part; rounding goes by largest remainder.
@@ -41,35 +41,50 @@ def target_shares(sizes: dict[str, int], power: float = 0.9, period: int = 1000)
     free = period - len(raised)
     exact = {s: free * r / sum(raised.values()) for s, r in raised.items()}
     parts = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[: period - sum(parts.values())]:
+    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s or ""))[: period - sum(parts.values())]:
         parts[s] += 1
     return parts
 
 
-def _schedule(spark: SparkSession, shares: dict[str, int], blocks: dict[str, int]) -> DataFrame:
-    """Slot of every block: source, block, slot.
+def schedule(shares: list[int], blocks: list[int]) -> list[dict]:
+    """Slots of all blocks, as a short list of repeated periods.
 
-    Sources take turns as in fair_period, repeated.  A turn of a source that has run out takes no slot, so the next
-    blocks move up: slots are consecutive, and the sources that are left keep their weights among themselves.
+    In each round every source has as many blocks as its share, or those that it has left, and the round is spread out by
+    fair_period.  So whenever a source ends, the others are scheduled anew at their weights among themselves.  Rounds
+    with the same numbers of blocks are listed once: first (round), slot (where that round starts), size (slots a
+    round), and places, the slot within the round of each source's blocks.
     """
-    names = sorted(shares.keys() & blocks.keys())
-    turns = [{"source": names[s], "turn": i, "parts": shares[names[s]], "blocks": blocks[names[s]]} for s, i in fair_period([shares[n] for n in names])]
-    turn = "array<struct<source: string, turn: long, parts: long, blocks: long>>"
-    listed = lambda rows: F.from_json(F.lit(json.dumps(rows)), turn)
-    periods = max((-(-blocks[n] // shares[n]) for n in names), default=0)
-    taken = F.aggregate(listed([t for t in turns if t["turn"] == 0]), F.lit(0).cast("long"), lambda n, t: n + F.least(t["blocks"], F.col("id") * t["parts"]))
-    left = F.filter(listed(turns), lambda t: F.col("id") * t["parts"] + t["turn"] < t["blocks"])
-    slots = spark.range(periods).select("id", taken.alias("taken"), F.posexplode(left).alias("at", "t"))
-    return slots.select("t.source", (F.col("id") * F.col("t.parts") + F.col("t.turn")).alias("block"), (F.col("taken") + F.col("at")).alias("slot"))
-
-
-def mix_sources(docs: DataFrame, shares: dict[str, int] | None = None, block_bytes: int = 1 << 16, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    ends = [divmod(n, share) for n, share in zip(blocks, shares, strict=True)]
+    starts = sorted({0, *(full for full, _ in ends), *(full + 1 for full, _ in ends)})
+    periods, slot = [], 0
+    for first, until in zip(starts, starts[1:], strict=False):
+        counts = [share if first < full else rest * (first == full) for share, (full, rest) in zip(shares, ends, strict=True)]
+        places: list[list[int]] = [[] for _ in shares]
+        for at, (source, _) in enumerate(fair_period(counts)):
+            places[source].append(at)
+        periods.append({"first": first, "slot": slot, "size": sum(counts), "places": places})
+        slot += (until - first) * sum(counts)
+    return periods
+
+
+def _slot(periods: list[dict], rank: Column, share: Column, block: Column) -> Column:
+    """Slot of a block of the source with this rank and share."""
+    table = F.from_json(F.lit(json.dumps(periods)), "array<struct<first: long, slot: long, size: long, places: array<array<int>>>>")
+    firsts = F.from_json(F.lit(json.dumps([p["first"] for p in periods])), "array<long>")
+    turn = F.floor(block / share)
+    period = F.get(table, F.size(F.filter(firsts, lambda first: first <= turn)) - 1)
+    return period["slot"] + (turn - period["first"]) * period["size"] + F.get(F.get(period["places"], rank), (block % share).cast("int"))
+
+
+def mix_sources(
+    docs: DataFrame, shares: dict[str, int] | None = None, block_bytes: int = 1 << 16, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", own_weights: int = 250
+) -> DataFrame:
     """Give every document its place in a stream that keeps the sources at their target weights.
 
     Each source's documents, in hash order, are cut into blocks of block_bytes of text; a document belongs to
-    the block where it starts.  Blocks take turns as in fair_period, and once a source has run out the others take
-    its turns, so every block has a slot.  shares maps a source to its parts; the default is target_shares
-    of the sources' bytes.  The number of sources must be small (at most the period, 1000 parts).
+    the block where it starts.  Blocks take turns as in schedule, so every block has a slot and slots are consecutive.
+    shares maps a source to its parts; the default is target_shares of the sources' bytes.  There may be any number of
+    sources: by default the own_weights - 1 largest have weights of their own, and all smaller ones are mixed as one group.
 
     Returns doc_id, source, n_bytes, block, slot, and in_mix: whether the source has a share.  Only sources that
     given shares leave out have no slot.  One row per document, none dropped.  A null source is the
@@ -83,24 +98,38 @@ def mix_sources(docs: DataFrame, shares: dict[str, int] | None = None, block_byt
             F.xxhash64(id_col, text_col).alias("place"),
         )
     )
-    totals = rows.groupBy("source").agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("n")).limit(1001).collect()
-    if len(totals) > 1000:
-        raise ValueError("more than 1000 sources: give broader sources or shares of fewer ones")
-    sizes = {r["source"]: r["bytes"] for r in totals}
-    shares = {s: k for s, k in (shares or target_shares(sizes)).items() if k > 0}
-    buckets = max(1, sum(r["n"] for r in totals) // BUCKET_ROWS)
+    totals = materialize(rows.groupBy("source").agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("n")))
+    if shares:
+        sizes = {r["source"]: r["bytes"] for r in totals.where(F.col("source").isin(list(shares))).collect()}
+        shares = {s: k for s, k in shares.items() if k > 0 and s in sizes}
+    else:
+        largest = totals.orderBy(F.desc("bytes"), "source").limit(own_weights + 1).collect()
+        own = largest if len(largest) <= own_weights else largest[: own_weights - 1]
+        sizes = {r["source"]: r["bytes"] for r in own}
+        everything = totals.agg(F.sum("bytes")).first()[0] or 0
+        if len(own) < len(largest):
+            sizes[None] = everything - sum(sizes.values())
+        shares = target_shares(sizes)
+    names = sorted(shares, key=lambda s: (s is None, s))
+    known = [{"source": s, "rank": i, "share": shares[s]} for i, s in enumerate(names) if s is not None]
+    weighted = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(known)), "array<struct<source: string, rank: int, share: long>>")))
+    ranked = rows.join(F.broadcast(weighted), "source", "left")
+    if None in shares:
+        ranked = ranked.withColumn("rank", F.coalesce("rank", F.lit(len(names) - 1))).withColumn("share", F.coalesce("share", F.lit(shares[None]).cast("long")))
 
     # Each source's running size: within a bucket of the hash order, plus the buckets before it.  So no
     # task orders a whole source, however large.
-    dealt = rows.withColumn("bucket", F.floor((F.col("place") / F.lit(2.0**64) + 0.5) * buckets))
-    before = "sum(bytes) over (partition by source order by bucket rows between unbounded preceding and 1 preceding)"
-    offsets = dealt.groupBy("source", "bucket").agg(F.sum("n_bytes").alias("bytes")).select("source", "bucket", F.coalesce(F.expr(before), F.lit(0)).alias("offset"))
-    within = "sum(n_bytes) over (partition by source, bucket order by place, doc_id rows between unbounded preceding and current row) - n_bytes"
-    placed = dealt.withColumn("within", F.expr(within)).join(offsets, ["source", "bucket"])
+    buckets = max(1, (totals.agg(F.sum("n")).first()[0] or 0) // BUCKET_ROWS)
+    dealt = ranked.withColumn("bucket", F.floor((F.col("place") / F.lit(2.0**64) + 0.5) * buckets))
+    before = "sum(bytes) over (partition by rank order by bucket rows between unbounded preceding and 1 preceding)"
+    offsets = dealt.groupBy("rank", "bucket").agg(F.sum("n_bytes").alias("bytes")).select(F.col("rank").alias("r"), F.col("bucket").alias("b"), F.coalesce(F.expr(before), F.lit(0)).alias("offset"))
+    within = "sum(n_bytes) over (partition by rank, bucket order by place, doc_id rows between unbounded preceding and current row) - n_bytes"
+    placed = dealt.withColumn("within", F.expr(within)).join(offsets, F.col("rank").eqNullSafe(F.col("r")) & (F.col("bucket") == F.col("b")))
     blocks = placed.withColumn("block", F.floor(F.greatest(F.col("offset") + F.col("within") - (F.col("n_bytes") == 0).cast("int"), F.lit(0)) / block_bytes))
 
-    slots = materialize(_schedule(docs.sparkSession, shares, {s: max(1, -(-n // block_bytes)) for s, n in sizes.items()}))
-    return blocks.join(slots, ["source", "block"], "left").select("doc_id", "source", "n_bytes", "block", "slot", F.col("slot").isNotNull().alias("in_mix"))
+    periods = schedule([shares[s] for s in names], [max(1, -(-sizes[s] // block_bytes)) for s in names])
+    slot = _slot(periods, F.col("rank"), F.col("share"), F.col("block"))
+    return blocks.select("doc_id", "source", "n_bytes", "block", slot.alias("slot"), F.col("rank").isNotNull().alias("in_mix"))
 
 
 def keep_in_mix(docs: DataFrame, shares: dict[str, int] | None = None, block_bytes: int = 1 << 16) -> DataFrame:

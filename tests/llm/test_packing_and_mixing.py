@@ -105,3 +105,30 @@ def test_mix_orders_every_document_of_an_uneven_corpus(spark):
     assert order == sorted(order)
     ends = {s: max(r["slot"] for r in found if r["source"] == s) for s in ("big", "s0")}
     assert ends["s0"] < ends["big"]
+
+
+def test_schedule_follows_the_weights_within_a_block_when_sources_end():
+    shares, blocks = [50, 30, 15, 5], [140, 900, 460, 152]
+    periods, order = mixing.schedule(shares, blocks), {}
+    for i, period in enumerate(periods):
+        until = periods[i + 1]["first"] if i + 1 < len(periods) else period["first"] + 1
+        for turn in range(period["first"], until):
+            for source, places in enumerate(period["places"]):
+                order.update({period["slot"] + (turn - period["first"]) * period["size"] + at: source for at in places})
+    assert sorted(order) == list(range(sum(blocks)))
+    assert Counter(order.values()) == dict(enumerate(blocks))
+    # Rounds 0 and 1 hold all sources, round 2 the last blocks of the first one, and the later rounds only the others.
+    for start, end, left in ((0, 200, [0, 1, 2, 3]), (290, 290 + 27 * 50, [1, 2, 3])):
+        seen = Counter()
+        for t in range(1, end - start + 1):
+            seen[order[start + t - 1]] += 1
+            assert all(abs(seen[s] - t * shares[s] / sum(shares[k] for k in left)) < 1 for s in left)
+
+
+def test_mix_of_thousands_of_sources(spark):
+    rows = [(i, "x" * 40, f"site{i % 5000}" if i % 3 else "big") for i in range(15_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix_sources(docs, block_bytes=400).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(15_000))
+    assert all(r["in_mix"] for r in found)
+    assert {r["slot"] for r in found} == set(range(max(r["slot"] for r in found) + 1))
