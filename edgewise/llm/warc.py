@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from urllib.parse import quote, unquote
 
 import pandas as pd
 import zstandard
@@ -20,6 +22,12 @@ DICTIONARY_MAGIC = 0x184D2A5D
 #: An empty skippable frame, which Spark's text writer puts after each record as its line separator.
 BETWEEN_RECORDS = struct.pack("<II", 0x184D2A50, 0)
 
+#: Field of records whose URL could not be stored as given: the URL with its percent signs escaped too.
+GIVEN_URL = "X-Given-URI"
+
+#: Bytes of an archive that are decompressed at a time, and of payloads that are handed on at a time.
+_READ_BYTES, _BATCH_BYTES = 1 << 14, 1 << 24
+
 _RECORD = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
 
 
@@ -39,19 +47,27 @@ def _uri(page_id: int | None) -> str:
     return f"<urn:page:{'unknown' if page_id is None else page_id}>"
 
 
+def _escaped(url: str, more: str = "") -> str:
+    """The URL with white space, control characters and those of `more` as percent escapes of their UTF-8 bytes."""
+    return re.sub(rf"[\s\x00-\x20\x7f-\x9f{more}]", lambda c: quote(c.group(), safe=""), url)
+
+
 def build_record(page_id: int | None, url: str | None, payload: bytes, first_id: int | None, date: str) -> bytes:
     """One WARC record: a response with the payload, or a revisit that refers to the record first_id.
 
-    A revisit keeps the HTTP header, whose Content-Length tells the size of the payload it stands for.
+    A revisit keeps the HTTP header, whose Content-Length tells the size of the payload it stands for.  The URL is
+    stored as given.  Only white space and control characters in it are escaped, and an additional field then keeps the URL
+    in a form that reads back exactly.
     """
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     body = http + (payload if first_id is None else b"")
-    target = "".join(f"%{ord(c):02X}" if c <= " " or c == "%" else c for c in url) if url is not None else None
+    target = _escaped(url) if url is not None else None
     fields = [
         ("WARC-Type", "response" if first_id is None else "revisit"),
         ("WARC-Record-ID", _uri(page_id)),
         ("WARC-Date", date),
         *([("WARC-Target-URI", target)] if target is not None else []),
+        *([(GIVEN_URL, _escaped(url, "%"))] if target != url else []),
         ("WARC-Payload-Digest", f"sha1:{_digest(payload)}"),
         *([("WARC-Refers-To", _uri(first_id)), ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")] if first_id is not None else []),
         ("Content-Type", "application/http;msgtype=response"),
@@ -76,14 +92,11 @@ def parse_record(record: bytes) -> tuple:
     if response and (len(payload) != size or _digest(payload) != digest):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
     number = lambda uri: None if uri is None or "unknown" in uri else int(uri.strip("<>").rpartition(":")[2])
-    url = fields.get("WARC-Target-URI")
-    if url is not None:
-        parts = url.split("%")
-        url = parts[0] + "".join(chr(int(p[:2], 16)) + p[2:] for p in parts[1:])
+    url = unquote(fields[GIVEN_URL]) if GIVEN_URL in fields else fields.get("WARC-Target-URI")
     return number(fields["WARC-Record-ID"]), url, fields["WARC-Type"], size, digest, number(fields.get("WARC-Refers-To")), payload if response else None
 
 
-def write_archives(pages: DataFrame, folder: str, sample_rows: int = 2000, sample_chars: int = 8192, records_per_file: int = 5000, min_revisit_bytes: int = 0) -> None:
+def write_archives(pages: DataFrame, folder: str, sample_rows: int = 2000, sample_chars: int = 8192, file_bytes: int = 1 << 25, min_revisit_bytes: int = 0) -> None:
     """Write one WARC record per row of pages (page_id, url, html) to compressed archives in a new folder.
 
     Of rows with equal payloads of at least min_revisit_bytes, that with the smallest page_id is a response
@@ -91,8 +104,9 @@ def write_archives(pages: DataFrame, folder: str, sample_rows: int = 2000, sampl
     written as often as they occur.
 
     Each file starts with a skippable frame that holds the dictionary, then has one Zstandard frame per
-    record.  The dictionary is learnt from the start of about sample_rows pages, chosen by a hash.  Files are written
-    by Spark's own writer, so a lost task leaves nothing behind and any file system that Spark knows will do.
+    record.  A file ends with the record that brings it to file_bytes.  The dictionary is learnt from the start of about
+    sample_rows pages, chosen by a hash.  Files are written by Spark's own writer, so a lost task leaves nothing behind and
+    any file system that Spark knows will do.  Each task's n-th file lies in the subfolder archive=n.
     """
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
@@ -109,23 +123,25 @@ def write_archives(pages: DataFrame, folder: str, sample_rows: int = 2000, sampl
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(level=3, dict_data=shared, write_checksum=True)
         lead = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
-        written = 0
+        archive, at, size = 0, 0, 0
         for frame in frames:
             out = []
             for page_id, url, payload, first_id in frame.itertuples(index=False):
-                if written % records_per_file == 0:
-                    out.append(lead)
+                if size >= file_bytes:
+                    archive, size = archive + 1, 0
+                if size == 0:
+                    out.append((archive, at, lead))
                 known_id = None if pd.isna(page_id) else int(page_id)
                 refers_to = None if pd.isna(first_id) else int(first_id)
-                out.append(compressor.compress(build_record(known_id, url, payload, refers_to, date)))
-                written += 1
-            yield pd.DataFrame({"frame": out})
+                record = compressor.compress(build_record(known_id, url, payload, refers_to, date))
+                out.append((archive, at + 1, record))
+                at, size = at + 2, size + len(record)
+            yield pd.DataFrame(out, columns=["archive", "at", "frame"])
 
     # Ids travel as text, as pandas would turn a column with nulls into floats.
-    frames = ready.select(F.col("page_id").cast("string"), "url", "payload", F.col("first_id").cast("string")).mapInPandas(compress, "frame binary")
-    frames.select(F.col("frame").cast("string").alias("value")).write.option("maxRecordsPerFile", records_per_file + 1).text(
-        folder, lineSep=BETWEEN_RECORDS.decode("ascii")
-    )
+    frames = ready.select(F.col("page_id").cast("string"), "url", "payload", F.col("first_id").cast("string")).mapInPandas(compress, "archive long, at long, frame binary")
+    ordered = frames.sortWithinPartitions("archive", "at").select("archive", F.col("frame").cast("string").alias("value"))
+    ordered.write.partitionBy("archive").text(folder, lineSep=BETWEEN_RECORDS.decode("ascii"))
 
 
 def records_of(archive: bytes) -> Iterator[bytes]:
@@ -138,10 +154,14 @@ def records_of(archive: bytes) -> Iterator[bytes]:
         if magic & 0xFFFFFFF0 == 0x184D2A50:
             at += 8 + size
             continue
-        reader = zstandard.ZstdDecompressor(dict_data=shared).decompressobj()
-        record = reader.decompress(memoryview(archive)[at:])
-        at = len(archive) - len(reader.unused_data)
-        yield record
+        reader, parts = zstandard.ZstdDecompressor(dict_data=shared).decompressobj(), []
+        while not reader.eof:
+            if at >= len(archive):
+                raise ValueError("archive ends within a record")
+            parts.append(reader.decompress(archive[at : at + _READ_BYTES]))
+            at += _READ_BYTES
+        at = min(at, len(archive)) - len(reader.unused_data)
+        yield b"".join(parts)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,12 +170,21 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Size and digest are those of the full payload, for revisits too, whose own payload is null.
     """
 
-    def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def table(records: list[tuple]) -> pd.DataFrame:
         names = [c.split()[0] for c in _RECORD.split(", ")]
+        return pd.DataFrame(records, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+
+    def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for archive in frame["content"]:
-                table = pd.DataFrame([parse_record(r) for r in records_of(archive)], columns=names)
-                yield table.astype({"page_id": "Int64", "refers_to": "Int64"})
+                records, size = [], 0
+                for record in records_of(archive):
+                    records.append(parse_record(record))
+                    size += len(record)
+                    if size >= _BATCH_BYTES:
+                        yield table(records)
+                        records, size = [], 0
+                yield table(records)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
     return files.select("content").mapInPandas(parse, _RECORD)
