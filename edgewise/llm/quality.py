@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -70,7 +70,7 @@ def text_stats(text: str | None) -> tuple[int, ...]:
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
     """Word, symbol, line and repetition counts of every whole text, with the measures that the rules use.
 
-    Returns doc_id, stratum, the counts and MEASURES, one row per document.  Null and empty texts have
+    Returns doc_id, stratum, text_hash (of text and stratum), the counts and MEASURES, one row per document.  Null and empty texts have
     zero counts; a null stratum is the empty string.
     """
 
@@ -81,8 +81,8 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pd.DataFrame([text_stats(t) for t in texts], columns=names, dtype="int64")
 
     found = docs.select(
-        F.col(id_col).alias("doc_id"), F.coalesce(F.col(stratum_col), F.lit("")).alias("stratum"), stats(F.col(text_col)).alias("s")
-    ).select("doc_id", "stratum", "s.*")
+        F.col(id_col).alias("doc_id"), F.coalesce(F.col(stratum_col), F.lit("")).alias("stratum"), F.xxhash64(text_col, stratum_col).alias("text_hash"), stats(F.col(text_col)).alias("s")
+    ).select("doc_id", "stratum", "text_hash", "s.*")
     share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
     return found.select(
         "*",
@@ -115,11 +115,15 @@ def certified_cutoffs(stats: DataFrame, labels: DataFrame, max_false_rejection:
     are rejected that, were the true share above max_false_rejection, this had an exact binomial probability
     of at most risk / groups (Bonferroni).  Levels are tested from lenient to strict up to the first
     that fails, which needs no further correction.  Strata whose held-out good texts are too few to certify any
-    level, even if none were rejected, form one group that is tuned and tested together; every other stratum is a group
+    level, even if none were rejected, form one group that is tested together; every other stratum is a group
     of its own.  So with probability 1 - risk the limit holds in every group.
 
+    A member of the joint group keeps a limit of its own: its cutoffs are never below those that its own good texts
+    propose, and it takes no level that rejects more than max_false_rejection of its own held-out good texts.  Both only
+    make cutoffs more lenient, so the joint limit still holds.
+
     Returns (stratum, cutoffs: array in the order of MEASURES).  Absent are strata without any labelled good text, about
-    which nothing can be certified, and the strata of a group for which no level holds.
+    which nothing can be certified, and strata for which no level holds.  Quantiles come from summaries of bounded size.
     """
     labelled = materialize(
         stats.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id").select(
@@ -132,24 +136,29 @@ def certified_cutoffs(stats: DataFrame, labels: DataFrame, max_false_rejection:
     members = materialize(sizes.select("stratum", F.when(enough, F.concat(F.lit("="), "stratum")).otherwise("").alias("group")))
     good = labelled.join(F.broadcast(members), "stratum")
     below = F.array(*(F.lit(1 - share) for share, _ in LEVELS))
-    quantiles = good.where("tuning").groupBy("group").agg(*(F.percentile(m, below).alias(m) for m in MEASURES))
-    slackened = [
-        F.array(*(F.col(m)[i] + steps * slack for i, (_, steps) in enumerate(LEVELS))).alias(f"{m}_at") for m, slack in zip(MEASURES, SLACK, strict=True)
-    ]
-    proposed = materialize(quantiles.select("group", *slackened))
-    rejected = [
-        F.count_if(F.greatest(*(F.col(m) > F.col(f"{m}_at")[i] for m in MEASURES))).alias(f"k{i}") for i in range(len(LEVELS))
-    ]
-    tested = good.where("not tuning").join(proposed, "group").groupBy("group").agg(F.count("*").alias("n"), *rejected)
+    quantiles = lambda key: good.where("tuning").groupBy(key).agg(*(F.percentile_approx(m, below, 10_000).alias(f"{m}_{key}") for m in MEASURES))
+    at = lambda m, i, steps, slack: (F.greatest(F.col(f"{m}_group")[i], F.col(f"{m}_stratum")[i]) + steps * slack)
+    slackened = [F.array(*(at(m, i, steps, slack) for i, (_, steps) in enumerate(LEVELS))).alias(f"{m}_at") for m, slack in zip(MEASURES, SLACK, strict=True)]
+    proposed = materialize(members.join(quantiles("group"), "group").join(quantiles("stratum"), "stratum", "left").select("stratum", "group", *slackened))
+
+    levels = range(len(LEVELS))
+    rejected = [F.count_if(F.greatest(*(F.col(m) > F.col(f"{m}_at")[i] for m in MEASURES))).alias(f"k{i}") for i in levels]
+    tested = materialize(good.where("not tuning").drop("group").join(proposed, "stratum").groupBy("stratum", "group").agg(F.count("*").alias("n"), *rejected))
     groups = members.agg(F.count_distinct("group")).first()[0]
-    passed = F.lit(True)
-    level = F.lit(-1)
-    for i in range(len(LEVELS)):
-        passed = passed & (_binomial_tail(F.col("n"), F.col(f"k{i}"), max_false_rejection) <= risk / max(groups, 1))
-        level = F.when(passed, i).otherwise(level)
-    cutoffs = F.array(*(F.element_at(f"{m}_at", F.col("level") + 1) for m in MEASURES))
-    certified = tested.select("group", level.alias("level")).where("level >= 0").join(proposed, "group")
-    return materialize(certified.join(members, "group").select("stratum", cutoffs.alias("cutoffs")))
+
+    def strictest(holds: Callable[[Column], Column]) -> Column:
+        """The last level up to which all levels hold, or -1."""
+        passed, level = F.lit(True), F.lit(-1)
+        for i in levels:
+            passed = passed & holds(F.col(f"k{i}"))
+            level = F.when(passed, i).otherwise(level)
+        return level
+
+    jointly = tested.groupBy("group").agg(F.sum("n").alias("n"), *(F.sum(f"k{i}").alias(f"k{i}") for i in levels))
+    certified = jointly.select("group", strictest(lambda k: _binomial_tail(F.col("n"), k, max_false_rejection) <= risk / max(groups, 1)).alias("joint"))
+    alone = tested.select("stratum", strictest(lambda k: k <= max_false_rejection * F.col("n")).alias("own"))
+    chosen = proposed.join(certified, "group").join(alone, "stratum", "left").withColumn("level", F.least("joint", "own")).where("level >= 0")
+    return materialize(chosen.select("stratum", F.array(*(F.element_at(f"{m}_at", F.col("level") + 1) for m in MEASURES)).alias("cutoffs")))
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, max_false_rejection: float = 0.01, risk: float = 0.05) -> DataFrame:
@@ -168,6 +177,10 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, max_false_rejection: fl
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, max_false_rejection: float = 0.01, risk: float = 0.05) -> DataFrame:
-    """The documents that quality_verdicts keeps, all columns unchanged.  Rows with a null doc_id stay."""
+    """The documents that quality_verdicts keeps, all columns unchanged.
+
+    Rows with a null doc_id stay.  Rows that share a doc_id are judged each by its own text.
+    """
     dropped = quality_verdicts(docs.select("doc_id", "text", "lang"), labels, max_false_rejection, risk).where("not kept")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    gone = dropped.select(F.col("doc_id").alias("id"), "text_hash").distinct()
+    return docs.join(gone, (docs["doc_id"] == gone["id"]) & (F.xxhash64(docs["text"], docs["lang"]) == gone["text_hash"]), "left_anti")
