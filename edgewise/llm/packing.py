@@ -11,7 +11,8 @@ from functools import lru_cache, reduce
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.plans.lineage import materialize
@@ -50,13 +51,34 @@ def token_ids(ranks: bytes, text: str) -> np.ndarray:
     return np.concatenate(ids)
 
 
-def tokenised_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, separator: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _window(docs: DataFrame, rows: int) -> Column:
+    """Number of a stretch of at most `rows` neighbouring rows; the numbers rise with the order of the table.
+
+    From the highest bits on: the number in the name of the part file, the place of the split in the file in units of 4 MB,
+    and the stretch within the split.  Tables that aren't read from part files are numbered by partition instead.
+    """
+    part, split = F.spark_partition_id().cast("long"), F.lit(0).cast("long")
+    try:
+        docs.select(F.input_file_name())
+    except AnalysisException:
+        pass  # Rows joined from several tables come from no single file.
+    else:
+        part = F.coalesce(F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long"), part)
+        split = F.shiftright(F.greatest(F.input_file_block_start(), F.lit(0)), 22)
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return F.shiftleft(part % (1 << 20), 43) + F.shiftleft(split, 25) + F.floor(row / rows)
+
+
+def tokenised_pieces(
+    docs: DataFrame, ranks_file: str, capacity: int = 2048, separator: int = 0, id_col: str = "doc_id", text_col: str = "text", window_rows: int = 50_000
+) -> DataFrame:
     """Tokenise whole documents and cut those longer than `capacity` tokens.
 
     ranks_file holds a byte-level BPE vocabulary as ranks; the driver reads it and broadcasts it (under
     1 MB).  A document's tokens are its ids and one separator; a null text is only the separator, and very long texts or runs of
     one character are tokenised whole.  A cut document's pieces have `capacity` tokens but for the first, which takes the rest.  Returns one row
-    per piece: doc_id, piece, start, length, ids_crc32 (of little-endian unsigned 32-bit ids).
+    per piece: doc_id, piece, start, length, ids_crc32 (of little-endian unsigned 32-bit ids), and window, which numbers
+    stretches of at most window_rows documents in the order of the table.
     """
     with open(ranks_file, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -64,17 +86,17 @@ def tokenised_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, sep
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
+            for doc_id, text, window in zip(frame["doc_id"], frame["text"], frame["window"], strict=True):
                 ids = np.append(token_ids(ranks.value, text or ""), separator).astype("<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):
-                    out.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
+                    out.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes()), window))
                     start = end
-            table = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            table = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "window"])
             yield table.astype({"doc_id": "Int64"})
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(cut, _PIECE)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), _window(docs, window_rows).alias("window")).mapInPandas(cut, f"{_PIECE}, window long")
 
 
 def sequence_bound(lengths: np.ndarray, capacity: int) -> float:
@@ -124,7 +146,9 @@ def _fill(capacity: int, step: int, last: bool):
         gap = 0 if last else len(fills) - int(sequence_bound(lengths, capacity))
         given_up = np.zeros(len(fills), bool)
         given_up[np.argsort(fills, kind="stable")[: 2 * gap]] = True
-        sequence = (step << 56) + (int(key[0]) << 24) + bins
+        # Bins are opened by falling length; in random order, all parts of a group have the same mix of documents.
+        order = np.random.default_rng(int(key[0])).permutation(len(fills))
+        sequence = (step << 56) + (int(key[0]) << 24) + order[bins]
         return frame.drop(columns="group").assign(sequence_id=sequence, offset=offsets, open=given_up[bins])
 
     return fill
@@ -133,17 +157,26 @@ def _fill(capacity: int, step: int, last: bool):
 def pack(pieces: DataFrame, capacity: int = 2048, group_rows: int = 50_000) -> DataFrame:
     """Pack pieces (doc_id, piece, start, length, ids_crc32) into as few sequences as possible.
 
-    Pieces are dealt evenly into groups of about `group_rows`, whatever their keys, and each group is packed
-    by best-fit decreasing.  A lower bound certifies its number of sequences.  By as many as a group has
-    more than its bound, it gives up twice that many of its emptiest sequences; their pieces meet those of
+    Each window of pieces, if they have that column, is a group; otherwise pieces are dealt evenly into groups of
+    about `group_rows`.  Each group is packed by best-fit decreasing.  A lower bound certifies its number of sequences.  By as
+    many as a group has more than its bound, it gives up twice that many of its emptiest sequences; their pieces meet those of
     the other groups and are packed again, until one group is left.  Adds sequence_id and offset; every row
     of pieces comes back once.
+
+    Sequence ids follow the order of the windows, so training by rising id keeps the order in which the sources of a table
+    were mixed, window by window.  The few sequences that were packed again come last.
     """
     schema = f"{_PIECE}, sequence_id long, offset long, open boolean"
     waiting, done, step = materialize(pieces), [], 0
     while True:
-        groups = max(1, round(waiting.count() / group_rows))
-        dealt = waiting.withColumn("group", F.monotonically_increasing_id() % groups)
+        if "window" in waiting.columns:
+            # One row per window: far fewer than documents.
+            numbers = materialize(waiting.select("window").distinct().withColumn("group", F.row_number().over(Window.orderBy("window")) - 1))
+            groups = max(1, numbers.count())
+            dealt = waiting.join(numbers, "window").drop("window")
+        else:
+            groups = max(1, round(waiting.count() / group_rows))
+            dealt = waiting.withColumn("group", F.monotonically_increasing_id() % groups)
         packed = materialize(dealt.groupBy("group").applyInPandas(_fill(capacity, step, groups == 1), schema))
         done.append(packed.where("not open").drop("open"))
         if groups == 1:

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from edgewise.llm import mixing, packing
@@ -132,3 +133,20 @@ def test_mix_of_thousands_of_sources(spark):
     assert sorted(r["doc_id"] for r in found) == list(range(15_000))
     assert all(r["in_mix"] for r in found)
     assert {r["slot"] for r in found} == set(range(max(r["slot"] for r in found) + 1))
+
+
+def test_sequences_follow_the_mix_window_by_window(spark, tmp_path):
+    rng = random.Random(11)
+    rows = [(i, "word " * rng.randint(5, 60), "big" if i % 4 else "small") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.keep_in_mix(docs, {"big": 1, "small": 1}, block_bytes=2000)
+    mixed.repartitionByRange(4, F.monotonically_increasing_id()).sortWithinPartitions(F.monotonically_increasing_id()).write.parquet(str(tmp_path / "mixed"))
+    pieces = packing.tokenised_pieces(spark.read.parquet(str(tmp_path / "mixed")), default_ranks_file(), capacity=256, window_rows=400)
+    packed = packing.pack(pieces, capacity=256).collect()
+    assert sorted(r["doc_id"] for r in packed) == list(range(6000))
+    tokens = Counter()
+    for r in sorted(packed, key=lambda r: r["sequence_id"]):
+        tokens["small" if r["doc_id"] % 4 == 0 else "big"] += r["length"]
+        # The small source is used up after about half of all tokens; until then both have equal parts.
+        if 20_000 < tokens.total() < 80_000:
+            assert abs(tokens["small"] / tokens.total() - 0.5) < 0.1
