@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.plans.lineage import materialize
@@ -67,13 +67,11 @@ def schedule(shares: list[int], blocks: list[int]) -> list[dict]:
     return periods
 
 
-def _slot(periods: list[dict], rank: Column, share: Column, block: Column) -> Column:
-    """Slot of a block of the source with this rank and share."""
+def _places(spark: SparkSession, periods: list[dict]) -> DataFrame:
+    """One row per slot of the listed rounds: rank of the source, first (round), turn (block within the round) and slot."""
     table = F.from_json(F.lit(json.dumps(periods)), "array<struct<first: long, slot: long, size: long, places: array<array<int>>>>")
-    firsts = F.from_json(F.lit(json.dumps([p["first"] for p in periods])), "array<long>")
-    turn = F.floor(block / share)
-    period = F.get(table, F.size(F.filter(firsts, lambda first: first <= turn)) - 1)
-    return period["slot"] + (turn - period["first"]) * period["size"] + F.get(F.get(period["places"], rank), (block % share).cast("int"))
+    rounds = spark.range(1).select(F.inline(table)).select("first", F.col("slot").alias("start"), "size", F.posexplode("places").alias("rank", "turns"))
+    return materialize(rounds.select("rank", "first", "start", "size", F.posexplode("turns").alias("turn", "at")))
 
 
 def mix_sources(
@@ -128,8 +126,12 @@ def mix_sources(
     blocks = placed.withColumn("block", F.floor(F.greatest(F.col("offset") + F.col("within") - (F.col("n_bytes") == 0).cast("int"), F.lit(0)) / block_bytes))
 
     periods = schedule([shares[s] for s in names], [max(1, -(-sizes[s] // block_bytes)) for s in names])
-    slot = _slot(periods, F.col("rank"), F.col("share"), F.col("block"))
-    return blocks.select("doc_id", "source", "n_bytes", "block", slot.alias("slot"), F.col("rank").isNotNull().alias("in_mix"))
+    since = F.array_max(F.filter(F.lit([p["first"] for p in periods] or [0]), lambda first: first <= F.col("round")))
+    turns = blocks.withColumn("round", F.floor(F.col("block") / F.col("share"))).withColumn("turn", (F.col("block") % F.col("share")).cast("int")).withColumn("first", since)
+    slot = F.col("start") + (F.col("round") - F.col("first")) * F.col("size") + F.col("at")
+    return turns.join(_places(docs.sparkSession, periods), ["rank", "first", "turn"], "left").select(
+        "doc_id", "source", "n_bytes", "block", slot.alias("slot"), F.col("rank").isNotNull().alias("in_mix")
+    )
 
 
 def keep_in_mix(docs: DataFrame, shares: dict[str, int] | None = None, block_bytes: int = 1 << 16) -> DataFrame:
