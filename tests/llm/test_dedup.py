@@ -70,6 +70,14 @@ def test_links_match_brute_force(spark, max_bits):
     assert found == expected
 
 
+def test_links_of_a_small_file_are_not_broadcast(spark, tmp_path):
+    spark.range(1000).selectExpr("id", "xxhash64(id) fingerprint").write.parquet(str(tmp_path / "prints"))
+    links = simhash.fingerprint_links(spark.read.parquet(str(tmp_path / "prints")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_near_groups_match_brute_force(spark):
     rows = _texts()
     docs = spark.createDataFrame(rows, DOCS)
