@@ -95,6 +95,13 @@ def test_alignment_matches_inserted_nodes():
     assert len(pairs) == 4
 
 
+def test_long_lists_match_by_the_same_rule_as_short_ones():
+    for n in (30, 900):
+        parts = "".join(f"<{tag}>x</{tag}>" for tag in ("div", "section", "ul") * (n // 3))
+        size, pairs = html_extract.align(html_extract.parse(f"<body>{parts}</body>"), html_extract.parse(f"<body><dl>new</dl>{parts}</body>"))
+        assert size == len(pairs) == n + 2
+
+
 def test_pages_of_other_layouts_keep_their_text():
     front = "<body><div class=tagline>All the news</div><div class=latest><div>Teaser {0}</div><div>Other teaser {0}</div></div></body>"
     article = "<body><div class=tagline>All the news</div><div class=latest><div>Teaser {0}</div></div><div class=story><p>Story {0}</p></div><div class=continued><p>End {0}</p></div></body>"
