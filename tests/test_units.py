@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.naming import subject_label
 from edgewise.functions.stats import edge_regions, student_t_two_sided
+from edgewise.operators import edges
 from edgewise.operators.edges import average_runs, upper_triangle_edges
 from edgewise.operators.fdr import fdr_bh, fdr_bh_bucketed, fdr_bh_distributed
 from edgewise.operators.matrices import symmetrize
@@ -260,3 +261,12 @@ def test_edge_numbers_give_their_pair_in_large_atlases(spark):
         number = F.col("i") * F.col("r") - (F.col("i") * (F.col("i") + 1) / 2).cast("long") + F.col("j") - F.col("i") - 1
         i, j = edge_regions(number, F.col("r"))
         assert edges.where((i != F.col("i")) | (j != F.col("j"))).count() == 0
+
+
+def test_tasks_that_unpack_matrices_grow_with_their_cells(spark, monkeypatch):
+    monkeypatch.setattr(edges, "CELLS_PER_TASK", 50)
+    packed = spark.range(10).selectExpr("concat('s', id) subject", "'Base' strategy", "'a' atlas", "transform(sequence(1, 100), x -> cast(x as float)) values")
+    cells = edges.run_cells(packed, block_cells=20)
+    assert cells.rdd.getNumPartitions() == 20
+    assert cells.count() == 1000
+    assert edges.average_runs(packed).where("y = edge_id + 1 and n_values = 1").count() == 1000
