@@ -40,7 +40,7 @@ def run_reliability(inputs: StudyInputs) -> DataFrame:
     subject and edge reaches the second aggregation.
     """
     triangles = materialize(run_triangles(inputs.matrix_files, inputs.atlas_regions))
-    passed = motion_by_subject(parsed_sidecars(inputs.sidecar_files)).where("passed").select("subject", "strategy")
+    passed = materialize(motion_by_subject(parsed_sidecars(inputs.sidecar_files)).where("passed").select("subject", "strategy"))
     cells = run_cells(triangles.join(passed, ["subject", "strategy"], "left_semi"))
     own = cells.groupBy(*RUN_KEYS, "first", "edge_id").agg(
         F.count("value").alias("n"), F.avg("value").alias("m"), _spread("value", "value").alias("ss")
@@ -67,7 +67,7 @@ def run_reliability(inputs: StudyInputs) -> DataFrame:
 
 def paired_runs(inputs: StudyInputs, triangles: DataFrame) -> DataFrame:
     """Valid run matrices of subjects that pass motion QC, with the mean fd_mean of the sidecars that share all their name parts."""
-    sidecars = parsed_sidecars(inputs.sidecar_files)
+    sidecars = materialize(parsed_sidecars(inputs.sidecar_files))
     passed = motion_by_subject(sidecars).where("passed").select("subject", "strategy")
     parts = {c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"part_{c}") for c in ("session", "task", "run")}
     keys = [*RUN_KEYS, *(f"part_{c}" for c in parts)]
