@@ -55,8 +55,9 @@ def permutation_sweep(sweep: Sweep, n_orders: int = 5000, seed: int = 1, block_c
     """(spec_id, edge_id, t, p_fwe) for every fitted study: the share of orders whose largest |t| over all of the study's
     edges reaches the edge's own |t|, the original order included.
 
-    With 5000 orders the standard error is at most 0.007, and 0.003 at p = 0.05.  Edges are dealt to tasks in
-    blocks of at most block_cells values (at least one edge), each joined by the study's small design table.  Every block uses the
+    With 5000 orders the standard error is at most 0.007, and 0.003 at p = 0.05.  Edges are dealt out in
+    blocks of at most block_cells values (at least one edge), each joined by the study's small design table.  Every block has a task of
+    its own, so larger tables mean more tasks, not larger ones.  Every block uses the
     same orders, and a rerun task gives the same numbers.  Only n_orders numbers per study come to the driver.
     """
     sweep = sweep.with_every_term()
@@ -65,11 +66,16 @@ def permutation_sweep(sweep: Sweep, n_orders: int = 5000, seed: int = 1, block_c
         return stats.withColumn("p_fwe", F.lit(None).cast("double"))
     spark, n_basis = sweep.spark, sweep.n_basis
     shape = {sid: (fit.df, fit.rank) for sid, (fit, _) in sweep.fits.items()}
-    width = {sid: max(1, block_cells // max(1, fit.n)) for sid, (fit, _) in sweep.fits.items()}
-    widths = F.broadcast(spark.createDataFrame(list(width.items()), "spec_id bigint, width bigint"))
-    block = F.floor(F.col("edge_id") / F.col("width"))
-    values = sweep.stack.select("spec_id", "subject", "edge_id", "y").join(widths, "spec_id").withColumn("block", block).drop("width")
-    blocks = stats.join(widths, "spec_id").select("spec_id", block.alias("block")).distinct()
+    last_edge = {r["spec_id"]: r["last"] for r in stats.groupBy("spec_id").agg(F.max("edge_id").alias("last")).collect()}
+    places, n_blocks = [], 0
+    for sid, last in last_edge.items():
+        width = max(1, block_cells // max(1, sweep.fits[sid][0].n))
+        places.append((sid, width, n_blocks))
+        n_blocks += last // width + 1
+    places = F.broadcast(spark.createDataFrame(places, "spec_id bigint, width bigint, first_block bigint"))
+    block = (F.col("first_block") + F.floor(F.col("edge_id") / F.col("width"))).cast("int").alias("block")
+    values = sweep.stack.join(places, "spec_id").select(block, "subject", "edge_id", "y")
+    blocks = stats.join(places, "spec_id").select("spec_id", block).distinct()
     basis = [f"q_{k}" for k in range(n_basis)]
     designs = materialize(sweep.weights.select("spec_id", "subject", "w", *basis).join(blocks, "spec_id"))
 
@@ -83,9 +89,8 @@ def permutation_sweep(sweep: Sweep, n_orders: int = 5000, seed: int = 1, block_c
         )
         return pd.DataFrame({"spec_id": sid, "place": np.arange(n_orders), "largest": largest})
 
-    maxima = values.groupBy("spec_id", "block").cogroup(designs.groupBy("spec_id", "block")).applyInPandas(
-        block_maxima, "spec_id bigint, place int, largest double"
-    )
+    by_block = [table.repartitionById(max(1, n_blocks), "block").groupBy("block") for table in (values, designs)]
+    maxima = by_block[0].cogroup(by_block[1]).applyInPandas(block_maxima, "spec_id bigint, place int, largest double")
     per_study = maxima.groupBy("spec_id", "place").agg(F.max("largest").alias("largest")).toPandas()
     ranked = {int(sid): np.sort(g.to_numpy()) for sid, g in per_study.groupby("spec_id")["largest"]}
 

@@ -5,11 +5,14 @@ import csv
 import itertools
 import math
 import os
+import uuid
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from edgewise.plans import permutation
 from edgewise.plans.motion_benchmark import motion_connectivity_benchmark
 from edgewise.plans.permutation import largest_statistics, permutation_sweep
 from edgewise.plans.signatures import signature_scores
@@ -141,6 +144,18 @@ def test_permutation_sweep_does_not_depend_on_blocks(spark):
     assert {e: r["p_fwe"] for e, r in whole.items()} == {e: r["p_fwe"] for e, r in single.items()}
 
 
+def test_every_block_of_permuted_edges_has_its_own_task(spark, tmp_path, monkeypatch):
+    def noted(*args):
+        (tmp_path / f"{TaskContext.get().partitionId()}-{uuid.uuid4().hex}").touch()
+        return largest_statistics(*args)
+
+    monkeypatch.setattr(permutation, "largest_statistics", noted)
+    inputs, _ = fakes.make_inputs(spark)
+    permutation_sweep(Sweep(inputs, [STUDY]), 10, block_cells=1)
+    tasks = [name.split("-")[0] for name in os.listdir(tmp_path)]
+    assert len(tasks) == len(set(tasks)) == len(CELLS[0])
+
+
 def test_signatures_of_outsiders(spark):
     inputs, truth = fakes.make_inputs(spark, n_case=5, n_control=9)
     relabelled = F.when(F.col("participant_id").isin("014", "sub-13"), "BIP").otherwise(F.col("diagnosis"))
